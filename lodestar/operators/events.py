@@ -181,19 +181,11 @@ def session_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def inactivity_sessions(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Split each user's events into sessions at gaps longer than ``gap_seconds``.
-
-    Events are first aggregated into slots of ``gap_seconds`` per user. Any two
-    events in one slot are less than a gap apart, so a slot never splits and
-    the aggregation combines map-side. Sessions are then found over the slots,
-    whose number per user is bounded by the time span, not by the user's
-    activity: a user sending a third of all events costs no more than any other.
-    """
-    gap_micros = gap_seconds * 1_000_000
+def session_slots(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per user and slot of ``gap_seconds``: first and last event time and the event count."""
     events = timed_events(raw).where(F.col("user_id").isNotNull())
-    slots = (
-        events.withColumn("slot", F.floor(F.unix_seconds("event_ts") / F.lit(gap_seconds)))
+    return (
+        events.withColumn("slot", F.floor(F.unix_seconds("event_ts") / F.lit(gap_seconds)).cast("long"))
         .groupBy("user_id", "slot")
         .agg(
             F.min("event_ts").alias("slot_start"),
@@ -201,15 +193,16 @@ def inactivity_sessions(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             F.count(F.lit(1)).alias("slot_events"),
         )
     )
+
+
+def sessions_from_slots(slots: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Chain slots into sessions: a new session starts where the gap to the previous slot exceeds the limit."""
+    gap_micros = gap_seconds * 1_000_000
     w = Window.partitionBy("user_id").orderBy("slot")
     prev_end = F.lag("slot_end").over(w)
+    gap = F.unix_micros("slot_start") - F.unix_micros(prev_end)
     starts = slots.withColumn(
-        "new_session",
-        F.when(
-            prev_end.isNull()
-            | ((F.unix_micros("slot_start") - F.unix_micros(prev_end)) > F.lit(gap_micros)),
-            1,
-        ).otherwise(0),
+        "new_session", F.when(prev_end.isNull() | (gap > F.lit(gap_micros)), 1).otherwise(0)
     ).withColumn(
         "session_no",
         F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -221,6 +214,18 @@ def inactivity_sessions(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).drop("session_no")
 
 
+def inactivity_sessions(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Split each user's events into sessions at gaps longer than ``gap_seconds``.
+
+    Events are first aggregated into slots of ``gap_seconds`` per user. Any two
+    events in one slot are less than a gap apart, so a slot never splits and
+    the aggregation combines map-side. Sessions are then found over the slots,
+    whose number per user is bounded by the time span, not by the user's
+    activity: a user sending a third of all events costs no more than any other.
+    """
+    return sessions_from_slots(session_slots(raw, gap_seconds), gap_seconds)
+
+
 FUNNEL_STEPS = {"viewers": "page_view", "carters": "add_to_cart", "buyers": "purchase"}
 
 
