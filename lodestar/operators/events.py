@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.labels import is_blank, type_or_unknown
+from lodestar.session import ensure_checkpoint_dir
 from lodestar.functions.timeparse import (
     parse_event_time,
     seconds_between,
@@ -97,7 +98,9 @@ def rolling_active_users(raw: DataFrame, days: int = 7) -> DataFrame:
 
     Each distinct (user, day) pair is spread to the ``days`` windows that hold
     it, so the work is ``days`` times the distinct pairs and never depends on
-    how active one user is.
+    how active one user is. One aggregation yields both counts: pairs are
+    distinct, so the same-day count needs no distinct. The calendar spine is
+    built from that small per-day result, so the log is scanned once.
     """
     active = (
         timed_events(raw)
@@ -105,30 +108,25 @@ def rolling_active_users(raw: DataFrame, days: int = 7) -> DataFrame:
         .select("user_id", "event_date")
         .distinct()
     )
-    bounds = active.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("event_date"))
-    last_day = active.agg(F.max("event_date")).scalar()
-    spread = (
-        active.select(
-            "user_id",
-            F.explode(
-                F.sequence(F.col("event_date"), F.date_add("event_date", days - 1))
-            ).alias("window_end"),
-        )
-        .where(F.col("window_end") <= last_day)
+    spread = active.select(
+        "user_id", "event_date", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
+    ).withColumn("window_end", F.date_add("event_date", F.col("offset")))
+    per_day = spread.groupBy("window_end").agg(
+        F.count_distinct("user_id").cast("long").alias("users_7d"),
+        F.count(F.when(F.col("offset") == 0, 1)).cast("long").alias("users_1d"),
     )
-    window_users = spread.groupBy("window_end").agg(
-        F.count_distinct("user_id").cast("long").alias("users_7d")
+    # One row per day: checkpointing it lets the calendar and the result share
+    # a single pass over the log.
+    ensure_checkpoint_dir(raw.sparkSession)
+    per_day = per_day.checkpoint(eager=True)
+    bounds = per_day.where(F.col("users_1d") > 0).agg(
+        F.min("window_end").alias("lo"), F.max("window_end").alias("hi")
     )
-    day_users = active.groupBy("event_date").agg(F.count(F.lit(1)).alias("users_1d"))
-    return (
-        calendar.join(day_users, "event_date", "left")
-        .join(window_users, calendar["event_date"] == window_users["window_end"], "left")
-        .select(
-            calendar["event_date"],
-            F.coalesce(F.col("users_1d"), F.lit(0)).cast("long").alias("users_1d"),
-            F.coalesce(F.col("users_7d"), F.lit(0)).cast("long").alias("users_7d"),
-        )
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("event_date"))
+    return calendar.join(per_day, calendar["event_date"] == per_day["window_end"], "left").select(
+        calendar["event_date"],
+        F.coalesce(F.col("users_1d"), F.lit(0)).cast("long").alias("users_1d"),
+        F.coalesce(F.col("users_7d"), F.lit(0)).cast("long").alias("users_7d"),
     )
 
 
