@@ -26,8 +26,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def read_event_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
-    """Raw events as a stream of files landing in ``landing_dir`` (declared schema, no inference)."""
-    reader = spark.readStream.schema(SCHEMAS["raw_events"]).format(fmt)
+    """Raw events as a stream of files landing anywhere below ``landing_dir`` (declared schema, no inference)."""
+    reader = spark.readStream.schema(SCHEMAS["raw_events"]).format(fmt).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_dir)
