@@ -18,12 +18,12 @@ flagged AS (
 history AS (
     SELECT customer_id, first_name, last_name, email, city, state, signup_date,
         sha256(CAST(customer_id AS VARCHAR) || '|' || strftime(timezone('UTC', extracted_at), '%Y-%m-%d %H:%M:%S')) AS scd_id,
-        extracted_at AS updated_at, extracted_at AS valid_from,
-        LEAD(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS valid_to
+        timezone('UTC', extracted_at) AS updated_at, timezone('UTC', extracted_at) AS valid_from,
+        timezone('UTC', LEAD(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at)) AS valid_to
     FROM flagged WHERE is_new
 )
-SELECT o.order_id, o.customer_id, o.updated_at, h.city, h.state, h.customer_id IS NOT NULL AS found
+SELECT o.order_id, o.customer_id, timezone('UTC', o.updated_at) AS updated_at, h.city, h.state, h.customer_id IS NOT NULL AS found
 FROM raw_orders o LEFT JOIN history h
-    ON o.customer_id = h.customer_id AND h.valid_from <= o.updated_at
-    AND (h.valid_to IS NULL OR h.valid_to > o.updated_at)
+    ON o.customer_id = h.customer_id AND h.valid_from <= timezone('UTC', o.updated_at)
+    AND (h.valid_to IS NULL OR h.valid_to > timezone('UTC', o.updated_at))
 WHERE o.customer_id IS NOT NULL AND o.updated_at IS NOT NULL

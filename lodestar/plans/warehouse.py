@@ -299,3 +299,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str, as
 
 def warehouse_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_warehouse(spark, tables_dir, new_work_dir(spark, "warehouse"))["fct_orders"]
+
+
+def customer_snapshot_skipped_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers left out of an extract run because the run holds differing rows for them."""
+    return hist.skipped_keys(_t(spark, tables_dir, "customer_extracts"))
