@@ -103,8 +103,11 @@ def fct_orders(staged_orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orders_without_lines(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that no line points at, with the number of raw rows of each."""
+    # Only the distinct line keys matter; reducing them first keeps an order with
+    # very many lines from filling one task on the build side of the anti-join.
+    line_orders = items.select("order_id").distinct()
     return (
-        raw_orders.join(items.select("order_id"), "order_id", "left_anti")
+        raw_orders.join(line_orders, "order_id", "left_anti")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("versions"))
     )
@@ -112,9 +115,8 @@ def orders_without_lines(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphan_order_items(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines whose order id matches no order; repeats kept."""
-    return items.join(raw_orders.select("order_id"), "order_id", "left_anti").select(
-        "order_id", "product_id", "quantity", "price"
-    )
+    known = raw_orders.select("order_id").distinct()
+    return items.join(known, "order_id", "left_anti").select("order_id", "product_id", "quantity", "price")
 
 
 def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
