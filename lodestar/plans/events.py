@@ -203,3 +203,16 @@ def events_partitioned_backfill(spark: SparkSession, tables_dir: str) -> DataFra
     backfill_events(spark, raw, table_dir)
     backfill_events(spark, raw, table_dir)
     return spark.read.parquet(table_dir).select(*ev.PARSED_COLUMNS)
+
+
+def published_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard path end to end: run the event job, load the published file, summarise it.
+
+    The summary reads what the job published (users estimated per day and
+    type), tolerating blank lines, exactly as a service reading the store does.
+    """
+    work = new_work_dir(spark, "published_metrics_summary")
+    published = run_event_job(
+        spark, table_path(tables_dir, "raw_events"), f"{work}/output", f"{work}/published", "metrics"
+    )
+    return summarise(load_metrics(spark, published))

@@ -230,3 +230,16 @@ def test_metrics_do_not_depend_on_partitioning(spark):
     a = sorted(tuple(r) for r in ev.daily_metrics(df.repartition(1), exact=True).collect())
     b = sorted(tuple(r) for r in ev.daily_metrics(df.repartition(13, F.rand(3)), exact=True).collect())
     assert a == b
+
+
+def test_published_summary_counts_every_event(spark):
+    import os
+
+    from lodestar.plans.events import published_metrics_summary
+    from tests.conftest import data_dir
+
+    tables = os.path.join(data_dir(), "odd")
+    r = published_metrics_summary(spark, tables).first()
+    raw_rows = spark.read.parquet(os.path.join(tables, "raw_events.parquet"))
+    assert r.total_events == raw_rows.count()
+    assert sum(r.event_types.values()) == r.total_events
