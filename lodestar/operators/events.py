@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.labels import is_blank, type_or_unknown
+from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.session import ensure_checkpoint_dir
 from lodestar.functions.timeparse import (
     parse_event_time,
@@ -47,18 +48,16 @@ def timed_events(raw: DataFrame) -> DataFrame:
     return with_event_time(raw).where(F.col("event_ts").isNotNull())
 
 
-def daily_metrics(raw: DataFrame, exact: bool = True, rsd: float = 0.05) -> DataFrame:
+def daily_metrics(raw: DataFrame, exact: bool = True, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Events and distinct users per (UTC event_date, event_type).
 
     Unparseable times form the NULL-date group, NULL types their own group,
-    and types compare exactly. ``exact=False`` estimates users with
-    HyperLogLog++ at relative standard error ``rsd``, which needs no shuffle of
-    user ids and bounded memory per group.
+    and types compare exactly. ``exact=False`` estimates users with a
+    HyperLogLog sketch (``lg_k`` sets its size), which moves a fixed-size
+    buffer per group instead of user ids.
     """
     events = with_event_time(raw)
-    users = (
-        F.count_distinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
-    ).cast("long")
+    users = (F.count_distinct("user_id") if exact else approx_distinct("user_id", lg_k)).cast("long")
     return events.groupBy("event_date", "event_type").agg(
         F.count(F.lit(1)).alias("event_count"), users.alias("unique_users")
     )
@@ -81,14 +80,14 @@ def daily_active_users(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(raw: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """Exact events and estimated distinct users per UTC day (HyperLogLog++)."""
+def approx_daily_users(raw: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Exact events and estimated distinct users per UTC day (HyperLogLog sketch)."""
     return (
         timed_events(raw)
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"),
+            approx_distinct("user_id", lg_k).alias("approx_users"),
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.money import AMOUNT_TYPE, line_amount, usd_to_cents
+from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.functions.timeparse import month_start, parse_calendar_date
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state", "signup_date"]
@@ -253,12 +254,13 @@ def amount_quantiles(fact: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int
     )
 
 
-def approx_distinct_buyers_daily(raw_orders: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_buyers_daily(raw_orders: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Exact order rows and estimated distinct buyers per parsed order day."""
     dated = raw_orders.withColumn("order_date", parse_calendar_date("order_date")).where(
         F.col("order_date").isNotNull()
     )
     return dated.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_buyers"),
+        approx_distinct("customer_id", lg_k).alias("approx_buyers"),
     )
 

@@ -196,12 +196,10 @@ def backfill_events(spark: SparkSession, raw: DataFrame, table_dir: str) -> None
     )
 
 
-def events_partitioned_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the partitioned events table twice over the same input and return its content."""
-    table_dir = f"{new_work_dir(spark, 'events_partitioned_backfill')}/events"
-    raw = _raw(spark, tables_dir)
-    backfill_events(spark, raw, table_dir)
-    backfill_events(spark, raw, table_dir)
+def events_partitioned_backfill(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Backfill the date-partitioned events table from ``raw_events`` and return its content."""
+    table_dir = table_dir or f"{new_work_dir(spark, 'events_partitioned_backfill')}/events"
+    backfill_events(spark, _raw(spark, tables_dir), table_dir)
     return spark.read.parquet(table_dir).select(*ev.PARSED_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.operators import events as ev
 from lodestar.streaming.sinks import SmallTableUpsert, UpdateLog
 from lodestar.sources.tables import SCHEMAS
@@ -108,12 +109,12 @@ def read_daily_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_approx_daily_users(stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                             trigger: dict | None = None, rsd: float = 0.05) -> StreamingQuery:
-    """Per UTC day: exact events and a HyperLogLog++ estimate of users, sketches kept in the state store."""
+                             trigger: dict | None = None, lg_k: int = DEFAULT_LG_K) -> StreamingQuery:
+    """Per UTC day: exact events and a HyperLogLog estimate of users, sketches kept in the state store."""
     events = ev.with_event_time(stream).where(F.col("event_ts").isNotNull())
     daily = events.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"),
+        approx_distinct("user_id", lg_k).alias("approx_users"),
     )
     sink = SmallTableUpsert(stream.sparkSession, table_dir, ["event_date"])
     return _start(daily.writeStream.outputMode("update").foreachBatch(sink.merge), trigger, checkpoint_dir, "approx_daily_users")
@@ -137,8 +138,8 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, tr
     hourly = (
         events.withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", "1 hour").alias("w"), "event_type")
-        .agg(F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id").alias("approx_users"))
-        .select(F.col("w.start").alias("hour_start"), "event_type", "events", F.col("approx_users").cast("long"))
+        .agg(F.count(F.lit(1)).alias("events"), approx_distinct("user_id").alias("approx_users"))
+        .select(F.col("w.start").alias("hour_start"), "event_type", "events", "approx_users")
     )
     return _start(hourly.writeStream.format("parquet").outputMode("append").option("path", out_dir),
                   trigger, checkpoint_dir, "hourly_counts")
