@@ -7,6 +7,7 @@ session's shared checkpoint folder unless an output folder is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import events as ev
 from lodestar.operators.summary import metrics_summary as summarise
@@ -196,6 +197,17 @@ def backfill_events(spark: SparkSession, raw: DataFrame, table_dir: str) -> None
     )
 
 
+def read_backfilled_events(spark: SparkSession, table_dir: str, first_day: str | None = None,
+                           last_day: str | None = None) -> DataFrame:
+    """Read the date-partitioned events table; a day range prunes whole date folders at planning time."""
+    events = spark.read.parquet(table_dir)
+    if first_day is not None:
+        events = events.where(F.col("event_date") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        events = events.where(F.col("event_date") <= F.lit(last_day).cast("date"))
+    return events.select(*ev.PARSED_COLUMNS)
+
+
 def events_partitioned_backfill(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Backfill the date-partitioned events table from ``raw_events`` and return its content."""
     table_dir = table_dir or f"{new_work_dir(spark, 'events_partitioned_backfill')}/events"

@@ -60,11 +60,20 @@ def load_metrics(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def json_line(columns: list[str]):
+    """One JSON object per row: keys in sorted order, NULLs written as null, non-ASCII kept."""
+    return F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]), {"ignoreNullFields": "false"})
+
+
+def json_lines(df: DataFrame) -> DataFrame:
+    """Any DataFrame as a single ``line`` column of JSON objects with sorted keys and explicit nulls."""
+    return df.select(json_line(df.columns).alias("line"))
+
+
 def metrics_json_lines(metrics: DataFrame) -> DataFrame:
-    """Each metric row as one JSON object with sorted keys and explicit nulls."""
-    keys = sorted(["event_count", "event_date", "event_type", "unique_users"])
-    line = F.to_json(F.struct(*[F.col(k) for k in keys]), {"ignoreNullFields": "false"})
-    return metrics.select("event_date", "event_type", line.alias("line"))
+    """Each metric row as one JSON object with sorted keys and explicit nulls, beside its key."""
+    keys = ["event_count", "event_date", "event_type", "unique_users"]
+    return metrics.select("event_date", "event_type", json_line(keys).alias("line"))
 
 
 def write_json_lines(lines: DataFrame, output_dir: str) -> str:

@@ -80,3 +80,14 @@ def test_backfill_rerun_leaves_the_same_rows(spark, tmp_path):
     once = sorted(map(tuple, events.events_partitioned_backfill(spark, tables, target).collect()), key=str)
     twice = sorted(map(tuple, events.events_partitioned_backfill(spark, tables, target).collect()), key=str)
     assert once == twice
+
+
+def test_backfilled_table_prunes_dates(spark, tmp_path):
+    tables = os.path.join(data_dir(), "odd")
+    target = str(tmp_path / "events")
+    events.events_partitioned_backfill(spark, tables, target)
+    days = events.read_backfilled_events(spark, target, "2025-02-01", "2025-02-07")
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
+    got = {r.event_date.isoformat() for r in days.select("event_date").distinct().collect()}
+    assert got and all("2025-02-01" <= d <= "2025-02-07" for d in got)

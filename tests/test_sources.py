@@ -95,3 +95,10 @@ def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     assert [r.x for r in table.read().collect()] == [1]
     assert table.write(spark.createDataFrame([(3,)], "x int")) == 3
     assert [r.x for r in table.read().collect()] == [3]
+
+
+def test_json_lines_for_any_frame(spark):
+    from lodestar.sources.metrics_store import json_lines
+
+    df = spark.createDataFrame([("é", None, 2)], "b string, a string, c int")
+    assert json_lines(df).first().line == '{"a":null,"b":"é","c":2}'
