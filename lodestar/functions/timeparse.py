@@ -6,6 +6,8 @@ time zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,6 +78,19 @@ def parse_calendar_date(c: Column | str) -> Column:
     )
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ISO text read as UTC (``2025-05-10 00:00:00`` or with ``T``/``Z``).
+
+    Casting text to a timestamp would read it in the session time zone; this
+    does not depend on it.
+    """
+    moment = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    micros = round(moment.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeparse import utc_instant
+
 KEY = "customer_id"
 TRACKED = ("email", "city", "state")
 SOURCE_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state", "signup_date"]
@@ -95,7 +97,12 @@ def merge_run(
     has it closed at ``run_time`` and a new one opened. Keys with conflicting
     rows in the run are skipped.
     """
-    t = F.lit(run_time).cast("timestamp") if not hasattr(run_time, "_jc") else run_time
+    if hasattr(run_time, "_jc"):
+        t = run_time
+    elif isinstance(run_time, str):
+        t = utc_instant(run_time)
+    else:
+        t = F.lit(run_time).cast("timestamp")
     source, _ = _accepted_rows(run_rows.withColumn(RUN_COL, t), key, RUN_COL)
     source = source.drop(RUN_COL)
 

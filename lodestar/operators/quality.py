@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeparse import utc_instant
+
 WARN_AFTER_SECONDS = 24 * 3600
 ERROR_AFTER_SECONDS = 48 * 3600
 
@@ -79,7 +81,7 @@ def source_freshness(
 
     Thresholds must be exceeded strictly; an empty source is an error.
     """
-    as_of_col = F.lit(as_of).cast("timestamp") if not hasattr(as_of, "_jc") else as_of
+    as_of_col = as_of if hasattr(as_of, "_jc") else utc_instant(str(as_of))
     newest = source.agg(F.max(loaded_at).alias("max_loaded_at"))
     age_micros = F.unix_micros(as_of_col) - F.unix_micros("max_loaded_at")
     status = (

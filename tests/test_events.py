@@ -20,6 +20,7 @@ def raw(spark, rows):
 
 
 def test_event_time_accepts_only_the_exact_shape(spark):
+    # Timestamps, valid and deliberately malformed, made up for the test.
     cases = {
         "2025-01-01T01:00:00Z": dt.datetime(2025, 1, 1, 1, 0),
         "2025-01-01T01:00:00+0530": dt.datetime(2024, 12, 31, 19, 30),
@@ -243,3 +244,24 @@ def test_published_summary_counts_every_event(spark):
     raw_rows = spark.read.parquet(os.path.join(tables, "raw_events.parquet"))
     assert r.total_events == raw_rows.count()
     assert sum(r.event_types.values()) == r.total_events
+
+
+def test_results_do_not_follow_the_session_zone(spark):
+    rows = [("1", "u", "x", "2025-01-01T23:30:00-0100"), ("2", "v", "x", "2025-01-01T00:30:00+0100"),
+            ("3", "u", "y", "2025-03-09T02:30:00Z")]
+    df = raw(spark, rows)
+
+    def run():
+        return (sorted(tuple(r) for r in ev.daily_metrics(df).collect()),
+                sorted(tuple(r) for r in ev.hourly_event_counts(df).collect()),
+                sorted(tuple(r) for r in ev.weekly_retention(df).collect()))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc[0] == elsewhere[0] and utc[2] == elsewhere[2]
+    assert [r[1:] for r in utc[1]] == [r[1:] for r in elsewhere[1]]

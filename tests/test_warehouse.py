@@ -107,6 +107,7 @@ def _extract(spark, rows):
 
 
 def test_history_cases(spark):
+    # Customers, names and addresses below are made up for the test.
     t1, t2 = dt.datetime(2025, 1, 6, 2), dt.datetime(2025, 1, 13, 2)
     run1 = [
         (1, "Ann", "L", "a@x.com", "Oslo", "NO", "2020-01-01", t1),
@@ -209,3 +210,14 @@ def test_latest_version_tie_breaks(spark):
     ], ORDERS)
     got = {r.order_id: (r.status, r.customer_id) for r in rt.latest_order_versions(df).collect()}
     assert got == {1: ("SHIPPED", 5), 2: (None, 5)}
+
+
+def test_freshness_as_of_does_not_follow_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(1,)], "x int").select(F.timestamp_seconds(F.lit(1746835200 - 3600)).alias("updated_at"))
+        r = qa.source_freshness(df, "updated_at", "2025-05-10 00:00:00", "raw_orders").first()
+        assert r.age_seconds == 3600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
