@@ -30,7 +30,8 @@ RUN_COL = "extracted_at"
 
 
 def _scd_id(key: str, ts_col: str):
-    return F.sha2(F.concat_ws("|", F.col(key).cast("string"), F.col(ts_col).cast("string")), 256)
+    """Version id: SHA-256 of the key and the version's start in epoch microseconds."""
+    return F.sha2(F.concat_ws("|", F.col(key).cast("string"), F.unix_micros(F.col(ts_col)).cast("string")), 256)
 
 
 def _accepted_rows(extracts: DataFrame, key: str = KEY, run_col: str = RUN_COL) -> tuple[DataFrame, DataFrame]:

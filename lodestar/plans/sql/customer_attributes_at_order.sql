@@ -17,7 +17,7 @@ flagged AS (
 ),
 history AS (
     SELECT customer_id, first_name, last_name, email, city, state, signup_date,
-        sha256(CAST(customer_id AS VARCHAR) || '|' || strftime(timezone('UTC', extracted_at), '%Y-%m-%d %H:%M:%S')) AS scd_id,
+        sha256(CAST(customer_id AS VARCHAR) || '|' || CAST(epoch_us(extracted_at) AS VARCHAR)) AS scd_id,
         timezone('UTC', extracted_at) AS updated_at, timezone('UTC', extracted_at) AS valid_from,
         timezone('UTC', LEAD(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at)) AS valid_to
     FROM flagged WHERE is_new

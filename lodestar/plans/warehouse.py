@@ -142,13 +142,48 @@ def incremental_fact_run(
 # ------------------------------------------------------------ customer history
 
 
+def update_history(spark: SparkSession, extracts: DataFrame, table: VersionedTable, skipped_dir: str | None = None) -> list[str]:
+    """Bring a stored type 2 history up to date with every extract run in ``extracts``.
+
+    An empty table is built in one pass over all runs. Otherwise each run not
+    yet applied is merged in time order, one new table version per run; the
+    run time is the run id, so a run already applied is never merged twice.
+    Keys skipped for conflicting rows are written per run under ``skipped_dir``.
+    Returns the run times merged incrementally.
+    """
+    runs = [r[0] for r in extracts.select(hist.RUN_COL).distinct().orderBy(hist.RUN_COL).collect()]
+    run_ids = {t: t.strftime("%Y%m%dT%H%M%S%f") for t in runs}
+    if skipped_dir:
+        hist.skipped_keys(extracts).write.mode("overwrite").parquet(skipped_dir)
+    if not table.exists():
+        table.write(hist.build_history(extracts), run_id="bootstrap-" + run_ids[runs[-1]] if runs else None)
+        for t in runs:
+            table.mark_run(run_ids[t])
+        return []
+    merged = []
+    for t in runs:
+        if table.run_done(run_ids[t]):
+            continue
+        run_rows = extracts.where(F.col(hist.RUN_COL) == F.lit(t)).drop(hist.RUN_COL)
+        table.write(hist.merge_run(table.read(), run_rows, F.lit(t).cast("timestamp")), run_id=run_ids[t])
+        merged.append(run_ids[t])
+    return merged
+
+
 def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type 2 history over all extract runs, stored as a table and returned as stored."""
-    out = f"{new_work_dir(spark, 'customer_snapshot')}/history"
+    """Stored type 2 history: all runs but the latest in one pass, then the latest merged, then re-merged.
+
+    The re-merge is a no-op by run id; the stored table after the latest run
+    equals a one-pass build over every run.
+    """
+    root = new_work_dir(spark, "customer_snapshot")
     extracts = _t(spark, tables_dir, "customer_extracts")
-    hist.build_history(extracts).write.mode("overwrite").parquet(out)
-    hist.skipped_keys(extracts).write.mode("overwrite").parquet(f"{out}_skipped_keys")
-    return spark.read.parquet(out)
+    table = VersionedTable(spark, f"{root}/history")
+    latest = extracts.agg(F.max(hist.RUN_COL)).scalar()
+    update_history(spark, extracts.where(F.col(hist.RUN_COL) < latest), table)
+    update_history(spark, extracts, table, skipped_dir=f"{root}/skipped_keys")
+    update_history(spark, extracts, table)
+    return table.read()
 
 
 def customer_snapshot_current(spark: SparkSession, tables_dir: str) -> DataFrame:

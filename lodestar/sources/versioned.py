@@ -52,6 +52,11 @@ class VersionedTable:
     def run_done(self, run_id: str) -> bool:
         return read_text_file(self.spark, self._run_marker(run_id)) is not None
 
+    def mark_run(self, run_id: str, version: int | None = None) -> None:
+        """Record ``run_id`` as applied (to the current version unless given)."""
+        version = version if version is not None else self.current_version()
+        write_text_file(self.spark, self._run_marker(run_id), str(version))
+
     def write(self, df: DataFrame, run_id: str | None = None, partition_by: list[str] | None = None) -> int | None:
         """Write ``df`` as the next version; returns it, or None when ``run_id`` already ran."""
         if run_id is not None and self.run_done(run_id):

@@ -221,3 +221,19 @@ def test_freshness_as_of_does_not_follow_the_session_zone(spark):
         assert r.age_seconds == 3600
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stored_history_catches_up_run_by_run(spark, tmp_path):
+    from lodestar.plans.warehouse import update_history
+
+    t1, t2, t3 = (dt.datetime(2025, 1, 6, 2) + dt.timedelta(days=7 * i) for i in range(3))
+    rows = [(1, "A", "L", "a", "X", "S", "d", t1), (2, "B", "L", "b", "X", "S", "d", t1),
+            (1, "A", "L", "a", "Y", "S", "d", t2), (2, "B", "L", "b", "X", "S", "d", t2),
+            (1, "A", "L", "a", "Y", "S", "d", t3), (3, "C", "L", "c", "Z", "S", "d", t3)]
+    extracts = _extract(spark, rows)
+    table = VersionedTable(spark, str(tmp_path / "history"))
+    assert update_history(spark, extracts.where(F.col("extracted_at") < F.lit(t2)), table) == []
+    merged = update_history(spark, extracts, table)
+    assert len(merged) == 2
+    assert update_history(spark, extracts, table) == []
+    assert canon(table.read()) == canon(hist.build_history(extracts))
