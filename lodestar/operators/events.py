@@ -1,6 +1,6 @@
 """Operators over the raw event log.
 
-Every operator takes a DataFrame and returns a DataFrame; nothing is collected.
+Every operator takes a DataFrame and returns a DataFrame; no rows are collected.
 Aggregations are written so that Spark can combine map-side before the shuffle,
 which keeps a single very active user (or day, or type) from landing in one task.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.labels import is_blank, type_or_unknown
 from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
-from lodestar.session import ensure_checkpoint_dir
 from lodestar.functions.timeparse import (
     parse_event_time,
     seconds_between,
@@ -20,6 +19,7 @@ from lodestar.functions.timeparse import (
     utc_hour_start,
     week_monday,
 )
+from lodestar.session import ensure_checkpoint_dir
 
 PARSED_COLUMNS = [
     "event_id",
