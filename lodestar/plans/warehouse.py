@@ -126,17 +126,22 @@ def incremental_fact_run(
     The first run (or ``full_refresh``) writes the fact in full. Later runs
     merge the source fact rows dated on or after the target's mark. The next
     state goes to a new table version, so a stopped run leaves the target as
-    it was, and a repeated ``run_id`` is skipped.
+    it was, and a repeated ``run_id`` is skipped. Keys set aside because they
+    repeat within the delta are stored per run under ``_set_aside``.
     """
     fact = rt.fct_orders(staged_orders, items)
     if full_refresh or not table.exists():
         table.write(fact, run_id=run_id)
         return None
+    if run_id is not None and table.run_done(run_id):
+        return spark.read.parquet(f"{table.root}/_set_aside/run={run_id}")
     target = table.read()
     delta = inc.delta_since_mark(target, fact)
     next_state, set_aside = inc.merge_by_key(target, delta, "order_id")
+    aside_dir = f"{table.root}/_set_aside/run={run_id or 'latest'}"
+    set_aside.write.mode("overwrite").parquet(aside_dir)
     table.write(next_state.select(*rt.FACT_COLUMNS), run_id=run_id)
-    return set_aside
+    return spark.read.parquet(aside_dir)
 
 
 # ------------------------------------------------------------ customer history
