@@ -62,6 +62,7 @@ def week_monday(d: Column | str) -> Column:
 
 
 def month_start(d: Column | str) -> Column:
+    """First day of the date's month."""
     return F.trunc(_col(d), "month")
 
 

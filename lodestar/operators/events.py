@@ -331,6 +331,7 @@ def with_validation(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_events(raw: DataFrame) -> DataFrame:
+    """Rows that break a validation rule, with the first rule broken."""
     return (
         with_validation(raw)
         .where(F.col("reason").isNotNull())
@@ -339,6 +340,7 @@ def quarantined_events(raw: DataFrame) -> DataFrame:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
+    """Rows that pass validation, parsed."""
     return with_validation(raw).where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
 
 

@@ -17,6 +17,7 @@ ERROR_AFTER_SECONDS = 48 * 3600
 
 
 def null_count(df: DataFrame, column: str) -> DataFrame:
+    """One row: the number of rows whose ``column`` is NULL."""
     return df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("failures"))
 
 
@@ -45,6 +46,7 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def unique_report(tables: dict[str, DataFrame], column_by_model: dict[str, str]) -> DataFrame:
+    """Per model, each repeated non-NULL key with its number of rows."""
     parts = [
         repeated_values(tables[model], column).select(
             F.lit(model).alias("model"), F.col(column).cast("long").alias("key_value"), "occurrences"
@@ -99,6 +101,7 @@ def source_freshness(
 
 
 def failure_count(test_name: str, failing_rows: DataFrame) -> DataFrame:
+    """One row: the test name and its number of failing rows."""
     return failing_rows.agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(test_name).alias("test_name"), "failures"
     )

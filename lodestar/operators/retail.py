@@ -43,6 +43,7 @@ def customers_with_email(raw_customers: DataFrame) -> DataFrame:
 
 
 def customers_passthrough(raw_customers: DataFrame) -> DataFrame:
+    """Raw customers, all columns unchanged."""
     return raw_customers.select(*CUSTOMER_COLUMNS)
 
 
@@ -58,18 +59,22 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def stg_order_items(raw_items: DataFrame) -> DataFrame:
+    """Order lines, all columns unchanged."""
     return raw_items.select("order_id", "product_id", "quantity", "price")
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
+    """Products, all columns unchanged."""
     return raw_products.select("product_id", "product_name", "category")
 
 
 def dim_customers(staged_customers: DataFrame) -> DataFrame:
+    """The customer dimension's columns over the cleansed customers."""
     return staged_customers.select(*CUSTOMER_COLUMNS)
 
 
 def dim_products(staged_products: DataFrame) -> DataFrame:
+    """The product dimension's columns over the staged products."""
     return staged_products.select("product_id", "product_name", "category")
 
 
@@ -150,6 +155,7 @@ def order_status_lookup(raw_orders: DataFrame, statuses: DataFrame) -> DataFrame
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Distinct orders and revenue per dated (order_date, status) of the fact."""
     return (
         fact.where(F.col("order_date").isNotNull())
         .groupBy("order_date", "status")
@@ -175,6 +181,7 @@ def product_line_totals(items: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, units and revenue per stored category text (NULL its own group)."""
     totals = product_line_totals(items)
     joined = totals.join(products.distinct(), "product_id")
     return joined.groupBy("category").agg(
@@ -185,6 +192,7 @@ def revenue_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """Per category the ``k`` products with the highest revenue, ties by product id."""
     totals = product_line_totals(items)
     per_product = (
         totals.join(products.distinct(), "product_id")
@@ -203,6 +211,7 @@ def top_products_by_revenue(items: DataFrame, products: DataFrame, k: int = 10)
 
 
 def customer_order_summary(fact: DataFrame) -> DataFrame:
+    """Per non-NULL customer: distinct orders, total amount, first and last order day."""
     return (
         fact.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -221,6 +230,7 @@ def customer_states(raw_customers: DataFrame) -> DataFrame:
 
 
 def revenue_by_state(fact: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Distinct orders and revenue per customer state (NULL when unknown)."""
     states = customer_states(raw_customers)
     joined = fact.join(states, "customer_id", "left")
     return joined.groupBy("state").agg(

@@ -69,62 +69,77 @@ def daily_event_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw event with its parsed instant and UTC date; unparseable times stay NULL, no row dropped."""
     return ev.parse_events(_raw(spark, tables_dir))
 
 
 def daily_event_metrics_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and exact distinct users per (UTC date, type), NULL dates and types as groups."""
     return ev.daily_metrics(_raw(spark, tables_dir), exact=True)
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users and events per UTC day over all types, rows with a valid time only."""
     return ev.daily_active_users(_raw(spark, tables_dir))
 
 
 def rolling_7day_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per day and over the trailing seven days, for every calendar day in range."""
     return ev.rolling_active_users(_raw(spark, tables_dir), days=7)
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and distinct users per UTC hour and exact type."""
     return ev.hourly_event_counts(_raw(spark, tables_dir))
 
 
 def top_users_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most active users of each UTC day, ties by user id."""
     return ev.top_users_per_day(_raw(spark, tables_dir), k=5)
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client session id: users, events, first and last valid time, length in seconds."""
     return ev.session_summary(_raw(spark, tables_dir))
 
 
 def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, sessions split at gaps longer than thirty minutes."""
     return ev.inactivity_sessions(_raw(spark, tables_dir), gap_seconds=1800)
 
 
 def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: viewers, cart users, buyers, and users who both viewed and bought."""
     return ev.conversion_funnel(_raw(spark, tables_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each first-activity week still active in each later Monday-based week."""
     return ev.weekly_retention(_raw(spark, tables_dir))
 
 
 def approx_unique_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and estimated distinct users per UTC day (HLL sketch)."""
     return ev.approx_daily_users(_raw(spark, tables_dir))
 
 
 def approx_events_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of events per user, with exact user count and max."""
     return ev.events_per_user_quantiles(_raw(spark, tables_dir))
 
 
 def event_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per type over the whole log, NULL and empty types reported as unknown."""
     return ev.event_type_totals(_raw(spark, tables_dir))
 
 
 def events_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event id: its earliest delivery."""
     return ev.first_deliveries(_raw(spark, tables_dir))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events received more than an hour after they happened, with the delay in seconds."""
     return ev.late_events(_raw(spark, tables_dir), threshold_seconds=3600)
 
 
@@ -145,6 +160,7 @@ def export_metrics_lines(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def metrics_jsonl_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact daily metrics as JSON lines, written to a fresh folder and returned with their keys."""
     return export_metrics_lines(spark, tables_dir)
 
 

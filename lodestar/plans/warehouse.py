@@ -34,34 +34,42 @@ def _dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed customers (names upper-cased, email lower-cased, signup date parsed)."""
     return rt.stg_customers(_t(spark, tables_dir, "raw_customers"))
 
 
 def customers_with_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customers whose email is not NULL."""
     return rt.customers_with_email(_t(spark, tables_dir, "raw_customers"))
 
 
 def customers_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw customers exactly as loaded."""
     return rt.customers_passthrough(_t(spark, tables_dir, "raw_customers"))
 
 
 def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows with the order date parsed; versions and repeats kept."""
     return rt.stg_orders(_t(spark, tables_dir, "raw_orders"))
 
 
 def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines as loaded."""
     return rt.stg_order_items(_t(spark, tables_dir, "raw_order_items"))
 
 
 def stg_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products as loaded."""
     return rt.stg_products(_t(spark, tables_dir, "raw_products"))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension: the cleansed customers."""
     return _dim_customers(spark, tables_dir)
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension: the staged products."""
     return rt.dim_products(rt.stg_products(_t(spark, tables_dir, "raw_products")))
 
 
@@ -76,6 +84,7 @@ def order_status_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order amounts in dollars and cents per (order, customer, date, status)."""
     return rt.orders_enriched(rt.stg_orders(_t(spark, tables_dir, "raw_orders")), _t(spark, tables_dir, "raw_order_items"))
 
 
@@ -87,26 +96,32 @@ def fct_orders_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest order date of the full fact, or 1900-01-01."""
     return inc.high_water_mark(build_fact(spark, tables_dir))
 
 
 def orders_since_mark(spark: SparkSession, tables_dir: str, mark: str = SINCE_MARK) -> DataFrame:
+    """Fact rows dated on or after the given mark: an incremental run's delta."""
     return inc.rows_since(build_fact(spark, tables_dir), mark)
 
 
 def orders_without_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders no line points at, with their number of raw rows."""
     return rt.orders_without_lines(_t(spark, tables_dir, "raw_orders"), _t(spark, tables_dir, "raw_order_items"))
 
 
 def orphan_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that point at no order."""
     return rt.orphan_order_items(_t(spark, tables_dir, "raw_orders"), _t(spark, tables_dir, "raw_order_items"))
 
 
 def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of every order."""
     return rt.latest_order_versions(_t(spark, tables_dir, "raw_orders"))
 
 
 def order_status_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order row with its status description and whether the status is known."""
     return rt.order_status_lookup(_t(spark, tables_dir, "raw_orders"), _t(spark, tables_dir, "order_status"))
 
 
@@ -192,10 +207,12 @@ def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_snapshot_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open history version of every customer."""
     return hist.current_versions(hist.build_history(_t(spark, tables_dir, "customer_extracts")))
 
 
 def customer_attributes_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the customer's city and state valid when the order was written."""
     history = hist.build_history(_t(spark, tables_dir, "customer_extracts"))
     orders = (
         _t(spark, tables_dir, "raw_orders")
@@ -209,34 +226,42 @@ def customer_attributes_at_order(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per order day and status."""
     return rt.daily_revenue(build_fact(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units and revenue per product category."""
     return rt.revenue_by_category(_t(spark, tables_dir, "raw_order_items"), _t(spark, tables_dir, "raw_products"))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-revenue products of each category."""
     return rt.top_products_by_revenue(_t(spark, tables_dir, "raw_order_items"), _t(spark, tables_dir, "raw_products"))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, total spent, first and last order day."""
     return rt.customer_order_summary(build_fact(spark, tables_dir))
 
 
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per customer region."""
     return rt.revenue_by_state(build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"))
 
 
 def monthly_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month and status with monthly subtotals and a grand total."""
     return rt.monthly_revenue_rollup(build_fact(spark, tables_dir))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order amounts."""
     return rt.amount_quantiles(build_fact(spark, tables_dir))
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows and estimated distinct buyers per order day."""
     return rt.approx_distinct_buyers_daily(_t(spark, tables_dir, "raw_orders"))
 
 
@@ -244,24 +269,29 @@ def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL-key counts of the customer dimension and the order fact."""
     tables = {"dim_customers": _dim_customers(spark, tables_dir), "fct_orders": build_fact(spark, tables_dir)}
     return qa.not_null_report(tables, {"dim_customers": "customer_id", "fct_orders": "order_id"})
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated keys of the customer dimension and the order fact."""
     tables = {"dim_customers": _dim_customers(spark, tables_dir), "fct_orders": build_fact(spark, tables_dir)}
     return qa.unique_report(tables, {"dim_customers": "customer_id", "fct_orders": "order_id"})
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose customer is missing from the customer table."""
     return qa.missing_parents(build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"), "customer_id")
 
 
 def check_non_negative_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows with a negative amount."""
     return qa.negative_amounts(build_fact(spark, tables_dir))
 
 
 def source_freshness(spark: SparkSession, tables_dir: str, as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Age of the newest raw order at the as-of time, with pass / warn / error."""
     return qa.source_freshness(_t(spark, tables_dir, "raw_orders"), "updated_at", as_of, "raw_orders")
 
 
@@ -279,6 +309,7 @@ def run_warehouse_tests(
 
 
 def warehouse_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All declared data tests with failure counts; failing rows are stored per test."""
     failures_dir = f"{new_work_dir(spark, 'warehouse_tests')}/failures"
     return run_warehouse_tests(
         _dim_customers(spark, tables_dir),
@@ -338,6 +369,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str, as
 
 
 def warehouse_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full warehouse run; returns the stored order fact."""
     return build_warehouse(spark, tables_dir, new_work_dir(spark, "warehouse"))["fct_orders"]
 
 

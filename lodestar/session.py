@@ -62,6 +62,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its Hadoop file system."""
     fs, hpath = _jvm_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -98,6 +99,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None when it is missing."""
     fs, hpath = _jvm_path(spark, path)
     if not fs.exists(hpath):
         return None

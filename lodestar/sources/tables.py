@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -20,6 +20,8 @@ _VERSION = re.compile(r"^v=(\d{8})$")
 
 
 class VersionedTable:
+    """A table folder holding numbered versions; the newest committed one is the table."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

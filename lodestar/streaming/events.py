@@ -92,6 +92,7 @@ def start_daily_metrics(stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
 
 def read_daily_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current daily metrics: event counts joined with distinct user counts."""
     keys = ["event_date", "event_type"]
     counts = SmallTableUpsert(spark, f"{table_dir}/event_counts", keys).read()
     users_t = SmallTableUpsert(spark, f"{table_dir}/user_counts", keys)
@@ -121,6 +122,7 @@ def start_approx_daily_users(stream: DataFrame, table_dir: str, checkpoint_dir:
 
 
 def read_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """Read a small keyed table kept by a streaming job."""
     return SmallTableUpsert(spark, table_dir, keys).read()
 
 
