@@ -43,9 +43,32 @@ def parse_events(raw: DataFrame) -> DataFrame:
     return with_event_time(raw).select(*PARSED_COLUMNS)
 
 
-def timed_events(raw: DataFrame) -> DataFrame:
-    """Only the rows whose event time parses."""
-    return with_event_time(raw).where(F.col("event_ts").isNotNull())
+def _parse_once(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` plus the parsed ``event_ts``, computed once per row.
+
+    A filter on a projected expression is pushed below the projection and
+    would evaluate the parse twice (once to filter, once to output). Emitting
+    the row through a one-element ``inline`` generator keeps later filters on
+    ``event_ts`` above the parse. Only ``columns`` are carried, so the scan
+    still reads just those columns.
+    """
+    carried = [F.col(c) for c in columns] + [parse_event_time("timestamp").alias("event_ts")]
+    return raw.select(F.inline(F.array(F.struct(*carried))))
+
+
+def timed_events(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Only the rows whose event time parses, with ``event_ts`` and ``event_date``.
+
+    ``columns`` names the raw columns to keep (all but ``timestamp`` when
+    omitted); naming only what a report needs keeps the scan narrow.
+    """
+    if columns is None:
+        columns = [c for c in raw.columns if c != "timestamp"]
+    return (
+        _parse_once(raw, columns)
+        .where(F.col("event_ts").isNotNull())
+        .withColumn("event_date", utc_date("event_ts"))
+    )
 
 
 def daily_metrics(raw: DataFrame, exact: bool = True, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -71,7 +94,7 @@ def sort_metrics(metrics: DataFrame) -> DataFrame:
 def daily_active_users(raw: DataFrame) -> DataFrame:
     """Distinct users and events per UTC day over all event types."""
     return (
-        timed_events(raw)
+        timed_events(raw, ["user_id"])
         .groupBy("event_date")
         .agg(
             F.count_distinct("user_id").cast("long").alias("active_users"),
@@ -83,7 +106,7 @@ def daily_active_users(raw: DataFrame) -> DataFrame:
 def approx_daily_users(raw: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Exact events and estimated distinct users per UTC day (HyperLogLog sketch)."""
     return (
-        timed_events(raw)
+        timed_events(raw, ["user_id"])
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -101,12 +124,7 @@ def rolling_active_users(raw: DataFrame, days: int = 7) -> DataFrame:
     distinct, so the same-day count needs no distinct. The calendar spine is
     built from that small per-day result, so the log is scanned once.
     """
-    active = (
-        timed_events(raw)
-        .where(F.col("user_id").isNotNull())
-        .select("user_id", "event_date")
-        .distinct()
-    )
+    active = timed_events(raw.where(F.col("user_id").isNotNull()), ["user_id"]).select("user_id", "event_date").distinct()
     spread = active.select(
         "user_id", "event_date", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
     ).withColumn("window_end", F.date_add("event_date", F.col("offset")))
@@ -132,7 +150,7 @@ def rolling_active_users(raw: DataFrame, days: int = 7) -> DataFrame:
 def hourly_event_counts(raw: DataFrame) -> DataFrame:
     """Events and distinct users per UTC hour and exact event type."""
     return (
-        timed_events(raw)
+        timed_events(raw, ["user_id", "event_type"])
         .withColumn("hour_start", utc_hour_start("event_ts"))
         .groupBy("hour_start", "event_type")
         .agg(
@@ -149,8 +167,7 @@ def top_users_per_day(raw: DataFrame, k: int = 5) -> DataFrame:
     top-k before the shuffle and only ``k`` rows per day and partition move.
     """
     counts = (
-        timed_events(raw)
-        .where(F.col("user_id").isNotNull())
+        timed_events(raw.where(F.col("user_id").isNotNull()), ["user_id"])
         .groupBy("event_date", "user_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -180,7 +197,7 @@ def session_summary(raw: DataFrame) -> DataFrame:
 
 def session_slots(raw: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per user and slot of ``gap_seconds``: first and last event time and the event count."""
-    events = timed_events(raw).where(F.col("user_id").isNotNull())
+    events = timed_events(raw.where(F.col("user_id").isNotNull()), ["user_id"])
     return (
         events.withColumn("slot", F.floor(F.unix_seconds("event_ts") / F.lit(gap_seconds)).cast("long"))
         .groupBy("user_id", "slot")
@@ -228,11 +245,8 @@ FUNNEL_STEPS = {"viewers": "page_view", "carters": "add_to_cart", "buyers": "pur
 
 def conversion_funnel(raw: DataFrame) -> DataFrame:
     """Per UTC day: users who viewed, added to cart, bought, and both viewed and bought."""
-    events = (
-        timed_events(raw)
-        .where(F.col("user_id").isNotNull())
-        .where(F.col("event_type").isin(*FUNNEL_STEPS.values()))
-    )
+    steps = raw.where(F.col("user_id").isNotNull() & F.col("event_type").isin(*FUNNEL_STEPS.values()))
+    events = timed_events(steps, ["user_id", "event_type"])
     flags = [
         F.max(F.when(F.col("event_type") == F.lit(t), 1).otherwise(0)).alias(name)
         for name, t in FUNNEL_STEPS.items()
@@ -253,8 +267,7 @@ def weekly_retention(raw: DataFrame) -> DataFrame:
     per-user collection stays small however many events the user sends.
     """
     weeks = (
-        timed_events(raw)
-        .where(F.col("user_id").isNotNull())
+        timed_events(raw.where(F.col("user_id").isNotNull()), ["user_id"])
         .select("user_id", week_monday("event_date").alias("week"))
         .groupBy("user_id")
         .agg(F.collect_set("week").alias("weeks"))
@@ -321,7 +334,8 @@ QUARANTINE_RULES = ("bad_timestamp", "missing_user", "missing_type")
 
 def with_validation(raw: DataFrame) -> DataFrame:
     """Add event time, UTC date and ``reason``: the first rule the row breaks, NULL when valid."""
-    events = with_event_time(raw)
+    columns = [c for c in raw.columns if c != "timestamp"]
+    events = _parse_once(raw, columns).withColumn("event_date", utc_date("event_ts"))
     reason = (
         F.when(F.col("event_ts").isNull(), F.lit("bad_timestamp"))
         .when(F.col("user_id").isNull() | (F.col("user_id") == F.lit("")), F.lit("missing_user"))
@@ -346,7 +360,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 def late_events(raw: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Rows that reached the collector more than ``threshold_seconds`` after their event time."""
-    events = timed_events(raw)
+    events = timed_events(raw, ["event_id", "received_at"])
     lag_micros = F.unix_micros("received_at") - F.unix_micros("event_ts")
     return events.where(lag_micros > F.lit(threshold_seconds * 1_000_000)).select(
         "event_id",

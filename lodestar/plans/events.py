@@ -204,7 +204,9 @@ def backfill_events(spark: SparkSession, raw: DataFrame, table_dir: str) -> None
     Dynamic partition overwrite stages the output and swaps whole date folders
     at commit, so a rerun or an overlapping backfill never duplicates a date.
     """
-    rows = ev.timed_events(raw).select(*ev.PARSED_COLUMNS)
+    rows = ev.timed_events(raw, ["event_id", "user_id", "event_type", "session_id", "received_at"]).select(
+        *ev.PARSED_COLUMNS
+    )
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -112,7 +112,7 @@ def read_daily_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_approx_daily_users(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                              trigger: dict | None = None, lg_k: int = DEFAULT_LG_K) -> StreamingQuery:
     """Per UTC day: exact events and a HyperLogLog estimate of users, sketches kept in the state store."""
-    events = ev.with_event_time(stream).where(F.col("event_ts").isNotNull())
+    events = ev.timed_events(stream, ["user_id"])
     daily = events.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
         approx_distinct("user_id", lg_k).alias("approx_users"),
@@ -136,7 +136,7 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, tr
     Rows later than the watermark are dropped, which bounds the state to the
     open hours. Closed hours are appended once through the file sink.
     """
-    events = ev.with_event_time(stream).where(F.col("event_ts").isNotNull())
+    events = ev.timed_events(stream, ["user_id", "event_type"])
     hourly = (
         events.withWatermark("event_ts", lateness)
         .groupBy(F.window("event_ts", "1 hour").alias("w"), "event_type")
