@@ -60,7 +60,12 @@ def unique_report(tables: dict[str, DataFrame], column_by_model: dict[str, str])
 
 
 def missing_parents(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` matches no ``pk`` of ``parent``."""
+    """Child rows whose non-NULL ``fk`` matches no ``pk`` of ``parent``.
+
+    The parent side is reduced to distinct keys first, so the anti-join's build
+    side holds one row per key; a hot key on the child side is split by
+    adaptive execution.
+    """
     pk = pk or fk
     keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")

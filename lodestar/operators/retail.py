@@ -230,7 +230,13 @@ def customer_states(raw_customers: DataFrame) -> DataFrame:
 
 
 def revenue_by_state(fact: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Distinct orders and revenue per customer state (NULL when unknown)."""
+    """Distinct orders and revenue per customer state (NULL when unknown).
+
+    The guest account can hold a large share of all orders. The customer side
+    is one row per customer, so a hot customer id only makes one partition of
+    the fact side large, which adaptive execution splits into several tasks
+    (each joined with the single matching customer row).
+    """
     states = customer_states(raw_customers)
     joined = fact.join(states, "customer_id", "left")
     return joined.groupBy("state").agg(
