@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.timeparse import utc_instant
+from lodestar.operators.joins import spread_join
 
 KEY = "customer_id"
 TRACKED = ("email", "city", "state")
@@ -138,22 +139,25 @@ def merge_run(
 
 
 def attributes_at(
-    facts: DataFrame, history: DataFrame, ts_col: str = "updated_at", key: str = KEY, attrs=("city", "state")
+    facts: DataFrame,
+    history: DataFrame,
+    ts_col: str = "updated_at",
+    key: str = KEY,
+    attrs=("city", "state"),
+    hot: list | None = None,
 ) -> DataFrame:
     """Attach the history version of ``key`` that was valid at ``ts_col`` to each fact row.
 
     Versions of one key never overlap and each key has at most one version per
     run, so the equi-join on the key meets a bounded number of versions per row.
     ``found`` is false when no version holds the time, for example before the
-    key's first extract.
+    key's first extract. The history arrives partitioned by key, so hot keys of
+    ``facts`` (a guest account) are spread by ``spread_join`` rather than left
+    to adaptive execution.
     """
     versions = history.select(
         F.col(key).alias("_hkey"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *attrs
     )
-    cond = (
-        (F.col(key) == F.col("_hkey"))
-        & (F.col("_from") <= F.col(ts_col))
-        & (F.col("_to").isNull() | (F.col("_to") > F.col(ts_col)))
-    )
-    joined = facts.join(versions, cond, "left")
+    during = (F.col("_from") <= F.col(ts_col)) & (F.col("_to").isNull() | (F.col("_to") > F.col(ts_col)))
+    joined = spread_join(facts, versions, key, "_hkey", "left", extra=during, keys=hot)
     return joined.select(*facts.columns, *attrs, F.col("_hkey").isNotNull().alias("found"))

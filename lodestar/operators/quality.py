@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.timeparse import utc_instant
+from lodestar.operators.joins import spread_join
 
 WARN_AFTER_SECONDS = 24 * 3600
 ERROR_AFTER_SECONDS = 48 * 3600
@@ -59,16 +60,18 @@ def unique_report(tables: dict[str, DataFrame], column_by_model: dict[str, str])
     return out
 
 
-def missing_parents(child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
+def missing_parents(
+    child: DataFrame, parent: DataFrame, fk: str, pk: str | None = None, hot: list | None = None
+) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no ``pk`` of ``parent``.
 
     The parent side is reduced to distinct keys first, so the anti-join's build
-    side holds one row per key; a hot key on the child side is split by
-    adaptive execution.
+    side holds one row per key; hot keys of the child side are spread over
+    several tasks (``spread_join``; ``hot`` may name them).
     """
     pk = pk or fk
     keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+    return spread_join(child.where(F.col(fk).isNotNull()), keys, fk, "_pk", "left_anti", keys=hot)
 
 
 def negative_amounts(fact: DataFrame, column: str = "order_amount") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.money import AMOUNT_TYPE, line_amount, usd_to_cents
 from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.functions.timeparse import month_start, parse_calendar_date
+from lodestar.operators.joins import spread_join
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state", "signup_date"]
 FACT_KEYS = ["order_id", "customer_id", "order_date", "status"]
@@ -229,16 +230,16 @@ def customer_states(raw_customers: DataFrame) -> DataFrame:
     return raw_customers.groupBy("customer_id").agg(F.max("state").alias("state"))
 
 
-def revenue_by_state(fact: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def revenue_by_state(fact: DataFrame, raw_customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """Distinct orders and revenue per customer state (NULL when unknown).
 
-    The guest account can hold a large share of all orders. The customer side
-    is one row per customer, so a hot customer id only makes one partition of
-    the fact side large, which adaptive execution splits into several tasks
-    (each joined with the single matching customer row).
+    The guest account can hold a large share of all orders, and the state side
+    comes straight out of an aggregation on customer_id, so the join spreads
+    hot customers itself (``spread_join``); ``hot_customers`` may name them,
+    for example from a cheap pass over the raw orders.
     """
-    states = customer_states(raw_customers)
-    joined = fact.join(states, "customer_id", "left")
+    states = customer_states(raw_customers).withColumnRenamed("customer_id", "_customer")
+    joined = spread_join(fact, states, "customer_id", "_customer", "left", keys=hot_customers)
     return joined.groupBy("state").agg(
         F.count_distinct("order_id").cast("long").alias("orders"),
         F.sum("order_amount").cast(AMOUNT_TYPE).alias("revenue"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import history as hist
 from lodestar.operators import incremental as inc
+from lodestar.operators.joins import hot_keys
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
 from lodestar.session import new_work_dir
@@ -26,6 +27,11 @@ def build_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.fct_orders(rt.stg_orders(_t(spark, tables_dir, "raw_orders")), _t(spark, tables_dir, "raw_order_items"))
 
 
+def _hot_customers(spark: SparkSession, tables_dir: str) -> list:
+    """Customers holding a large share of the raw orders (such as the guest account), from a one-column scan."""
+    return hot_keys(_t(spark, tables_dir, "raw_orders"), "customer_id")
+
+
 def _dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.dim_customers(rt.stg_customers(_t(spark, tables_dir, "raw_customers")))
 
@@ -219,7 +225,7 @@ def customer_attributes_at_order(spark: SparkSession, tables_dir: str) -> DataFr
         .where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
         .select("order_id", "customer_id", "updated_at")
     )
-    return hist.attributes_at(orders, history)
+    return hist.attributes_at(orders, history, hot=_hot_customers(spark, tables_dir))
 
 
 # ------------------------------------------------------------ reports
@@ -247,7 +253,9 @@ def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per customer region."""
-    return rt.revenue_by_state(build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"))
+    return rt.revenue_by_state(
+        build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"), _hot_customers(spark, tables_dir)
+    )
 
 
 def monthly_revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +290,10 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose customer is missing from the customer table."""
-    return qa.missing_parents(build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"), "customer_id")
+    return qa.missing_parents(
+        build_fact(spark, tables_dir), _t(spark, tables_dir, "raw_customers"), "customer_id",
+        hot=_hot_customers(spark, tables_dir),
+    )
 
 
 def check_non_negative_amount(spark: SparkSession, tables_dir: str) -> DataFrame:

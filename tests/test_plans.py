@@ -51,3 +51,29 @@ def test_order_lines_are_summed_before_the_join(spark):
 def test_top_users_limits_rows_before_the_shuffle(spark):
     text = plan_text(events.top_users_by_events(spark, os.path.join(data_dir(), "sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_hot_customer_is_spread_over_tasks(spark):
+    """A customer holding a third of all fact rows is found and spread; results are unchanged."""
+    from decimal import Decimal
+
+    from lodestar.operators import retail as rt
+    from lodestar.operators.joins import hot_keys
+
+    rows = [(i, 1000 if i % 3 == 0 else 2000 + i % 500, None, "NEW", Decimal("1.00")) for i in range(30000)]
+    fact = spark.createDataFrame(rows, "order_id bigint, customer_id bigint, order_date date, status string, "
+                                       "order_amount decimal(38,2)")
+    customers = spark.createDataFrame([(c, "S" + str(c % 7)) for c in [1000] + list(range(2000, 2500))],
+                                      "customer_id bigint, state string")
+    assert hot_keys(fact, "customer_id", fraction=0.05) == [1000]
+    df = rt.revenue_by_state(fact, customers)
+    got = {r.state: r.orders for r in df.collect()}
+    want = {}
+    for _, c, _, _, _ in rows:
+        state = "S" + str(c % 7)
+        want[state] = want.get(state, 0) + 1
+    assert got == want
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "_spread_bucket" in plan
+    per_task = fact.select("customer_id").join(customers, "customer_id").count()
+    assert per_task == 30000
