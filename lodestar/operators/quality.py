@@ -115,14 +115,18 @@ def failure_count(test_name: str, failing_rows: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_test_suite(dim_customers: DataFrame, fact: DataFrame, parent_customers: DataFrame) -> dict[str, DataFrame]:
-    """The declared tests as ``name -> failing rows``."""
+def warehouse_test_suite(
+    dim_customers: DataFrame, fact: DataFrame, parent_customers: DataFrame, hot_customers: list | None = None
+) -> dict[str, DataFrame]:
+    """The declared tests as ``name -> failing rows``; ``hot_customers`` feeds the relationship test's join."""
     return {
         "not_null_dim_customers_customer_id": dim_customers.where(F.col("customer_id").isNull()),
         "not_null_fct_orders_order_id": fact.where(F.col("order_id").isNull()),
         "unique_dim_customers_customer_id": repeated_values(dim_customers, "customer_id"),
         "unique_fct_orders_order_id": repeated_values(fact, "order_id"),
-        "relationships_fct_orders_customer_id": missing_parents(fact, parent_customers, "customer_id"),
+        "relationships_fct_orders_customer_id": missing_parents(
+            fact, parent_customers, "customer_id", hot=hot_customers
+        ),
         "no_negative_order_amount": negative_amounts(fact),
     }
 

@@ -307,10 +307,11 @@ def source_freshness(spark: SparkSession, tables_dir: str, as_of: str = FRESHNES
 
 
 def run_warehouse_tests(
-    dim: DataFrame, fact: DataFrame, customers: DataFrame, failures_dir: str | None = None
+    dim: DataFrame, fact: DataFrame, customers: DataFrame, failures_dir: str | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """Run the declared tests; store each test's failing rows under ``failures_dir`` when given."""
-    failing = qa.warehouse_test_suite(dim, fact, customers)
+    failing = qa.warehouse_test_suite(dim, fact, customers, hot_customers)
     if failures_dir:
         spark = fact.sparkSession
         for name, rows in failing.items():
@@ -327,6 +328,7 @@ def warehouse_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
         build_fact(spark, tables_dir),
         _t(spark, tables_dir, "raw_customers"),
         failures_dir,
+        _hot_customers(spark, tables_dir),
     )
 
 
@@ -368,7 +370,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str, as
     rt.dim_products(staged_products).createOrReplaceTempView("dim_products")
     table("order_status", _t(spark, tables_dir, "order_status").select("status", "description"))
     fact = table("fct_orders", rt.fct_orders(staged_orders, raw_items))
-    report = run_warehouse_tests(dim, fact, raw_customers, f"{warehouse_dir}/test_failures")
+    hot = hot_keys(raw_orders, "customer_id")
+    report = run_warehouse_tests(dim, fact, raw_customers, f"{warehouse_dir}/test_failures", hot)
     report.write.mode("overwrite").parquet(f"{warehouse_dir}/test_report")
     freshness = qa.source_freshness(raw_orders, "updated_at", as_of, "raw_orders")
     freshness.write.mode("overwrite").parquet(f"{warehouse_dir}/source_freshness")
