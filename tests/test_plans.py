@@ -77,3 +77,9 @@ def test_hot_customer_is_spread_over_tasks(spark):
     assert "_spread_bucket" in plan
     per_task = fact.select("customer_id").join(customers, "customer_id").count()
     assert per_task == 30000
+
+
+def test_event_time_is_parsed_once_per_row(spark):
+    text = plan_text(events.daily_active_users(spark, os.path.join(data_dir(), "sf0.01")))
+    assert text.count("gettimestamp(") == 1, text
+    assert "Generate inline" in text
