@@ -202,16 +202,23 @@ SLOT_SCHEMA = "user_id string, slot bigint, slot_start timestamp, slot_end times
 
 
 def start_sessions(stream: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None = None,
-                   gap_seconds: int = 1800) -> StreamingQuery:
+                   gap_seconds: int = 1800, compact_every: int = 10) -> StreamingQuery:
     """Keep per-user activity slots of ``gap_seconds`` in state; log each batch's updated slots.
 
     A slot never splits a session, and sessions are rebuilt from the current
     slots, so an event arriving late is merged into the right session instead
-    of being dropped.
+    of being dropped. Every ``compact_every`` batches the slot log is folded
+    into a base snapshot.
     """
     slots = ev.session_slots(stream, gap_seconds)
     log = UpdateLog(stream.sparkSession, log_dir)
-    return _start(slots.writeStream.outputMode("update").foreachBatch(log.write), trigger, checkpoint_dir, "session_slots")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(["user_id", "slot"], SLOT_SCHEMA, batch_id)
+
+    return _start(slots.writeStream.outputMode("update").foreachBatch(merge), trigger, checkpoint_dir, "session_slots")
 
 
 def read_sessions(spark: SparkSession, log_dir: str, gap_seconds: int = 1800) -> DataFrame:

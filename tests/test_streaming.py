@@ -62,7 +62,7 @@ def test_stream_daily_metrics_equal_batch(spark, tmp_path):
 
 
 def test_stream_sessions_merge_late_events(spark, tmp_path):
-    work = run_twice(spark, tmp_path, lambda s, w: se.start_sessions(s, f"{w}/slots", f"{w}/c", DRAIN))
+    work = run_twice(spark, tmp_path, lambda s, w: se.start_sessions(s, f"{w}/slots", f"{w}/c", DRAIN, compact_every=1))
     got = canon(se.read_sessions(spark, f"{work}/slots").collect())
     assert got == canon(ev.inactivity_sessions(batch_of_all(spark)).collect())
     assert [r for r in got if r[0] == "u1"][0][3] == 4  # e1, e2, its copy and the late e5
@@ -88,11 +88,17 @@ def test_stream_orders_latest_ignores_arrival_order(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
     land(spark, [(1, 5, "2025-01-01", "SHIPPED", t + dt.timedelta(days=2)), (2, 5, "2025-01-01", "NEW", None)],
          ORDERS, landing, "b1")
-    drain(so.start_latest_orders(so.read_order_stream(spark, landing), f"{work}/log", f"{work}/c", DRAIN))
+    drain(so.start_latest_orders(so.read_order_stream(spark, landing), f"{work}/log", f"{work}/c", DRAIN,
+                                 compact_every=1))
     land(spark, [(1, 5, "2025-01-01", "NEW", t), (2, 5, "2025-01-01", "NEW", t)], ORDERS, landing, "b2")
-    drain(so.start_latest_orders(so.read_order_stream(spark, landing), f"{work}/log", f"{work}/c", DRAIN))
+    drain(so.start_latest_orders(so.read_order_stream(spark, landing), f"{work}/log", f"{work}/c", DRAIN,
+                                 compact_every=1))
+    land(spark, [(3, 6, "2025-01-02", "NEW", t)], ORDERS, landing, "b3")
+    drain(so.start_latest_orders(so.read_order_stream(spark, landing), f"{work}/log", f"{work}/c", DRAIN,
+                                 compact_every=1))
+    assert any(p.name.startswith("base_upto=") for p in (tmp_path / "work" / "log").iterdir())
     got = {r.order_id: (r.status, r.updated_at) for r in so.read_latest_orders(spark, f"{work}/log").collect()}
-    assert got == {1: ("SHIPPED", t + dt.timedelta(days=2)), 2: ("NEW", t)}
+    assert got == {1: ("SHIPPED", t + dt.timedelta(days=2)), 2: ("NEW", t), 3: ("NEW", t)}
 
 
 def test_stream_watermark_drops_late_hours(spark, tmp_path):
