@@ -18,6 +18,9 @@ partitioning and cannot split. ``spread_join`` handles those joins itself:
 Every large-side row meets exactly the small-side rows it would meet in a
 plain join, so results are unchanged; a hot key's rows are spread over
 ``buckets`` tasks, and only the few hot keys of the small side are copied.
+The bucket is random, so exact copies of one row spread too; since a row's
+result does not depend on its bucket, a retried task stays correct (Spark
+re-runs a stage whose shuffle input is not deterministic as a whole).
 """
 
 from __future__ import annotations
