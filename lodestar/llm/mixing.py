@@ -7,7 +7,9 @@ whole mix meets them. The slots of a source are numbered through all shards;
 pass p over a source visits its blocks in a pseudorandom order of its own, and
 a join by block index brings slots and text together.
 
-Only a row per source and shard passes through the Spark driver.
+Only a row per source and shard passes through the Spark driver. The slots made
+from those rows are many more than Spark expects, so their joins ask for a merge
+join; they would be broadcast otherwise.
 """
 
 from __future__ import annotations
@@ -142,7 +144,7 @@ class Mix:
     def taken(self) -> DataFrame:
         """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes of it."""
         times = self.slots.groupBy("number", "block").agg(F.count("*").alias("times"))
-        words = self.fragments().join(times, ["number", "block"]).groupBy("row").agg(F.sum((F.col("high") - F.col("low")) * F.col("times")).alias("taken"))
+        words = self.fragments().join(times.hint("merge"), ["number", "block"]).groupBy("row").agg(F.sum((F.col("high") - F.col("low")) * F.col("times")).alias("taken"))
         own = self.sizes.join(self.sources, self.sizes["source"].eqNullSafe(self.sources["source"]))
         return own.join(words, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
@@ -171,7 +173,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     anew. Rows that repeat a ``doc_id`` each get the passages of all of them.
     """
     mix = Mix(docs, weights, share, most, seed)
-    drawn = mix.fragments().join(mix.slots.select("number", "block", "turn"), ["number", "block"])
+    drawn = mix.fragments().join(mix.slots.select("number", "block", "turn").hint("merge"), ["number", "block"])
     order = Window.partitionBy("row", "turn").orderBy("low")
     drawn = drawn.withColumn("new", (F.col("low") != F.coalesce(F.lag("high").over(order), F.lit(-1))).cast("int"))
     drawn = drawn.withColumn("piece", F.sum("new").over(order))

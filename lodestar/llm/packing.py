@@ -209,7 +209,9 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity
     before = F.aggregate(F.slice("held", F.lit(1), F.col("k")), F.lit(0), lambda total, x: total + x)
     turn = lambda *order: F.row_number().over(Window.partitionBy("island", "length").orderBy(*order))
     slots = slots.select("island", "length", (-1 - F.col("island") * (2 * ISLAND_PIECES * capacity) - F.col("bin")).alias("sequence_id"), before.alias("offset"), turn("bin", "k").alias("turn"))
-    places = short.select("island", "length", "serial", turn("serial").alias("turn")).join(slots, ["island", "length", "turn"])
+    places = short.select("island", "length", "serial", turn("serial").alias("turn"))
+    # The stored bins are small but hold a slot for every piece: no case for a broadcast.
+    places = places.join(slots.hint("merge"), ["island", "length", "turn"])
     columns = ("doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
     packed = short.join(places.select("serial", "sequence_id", "offset"), "serial").select(*columns)
     full = pieces.where(F.col("length") == capacity).withColumns({"sequence_id": F.col("serial"), "offset": F.lit(0)})
