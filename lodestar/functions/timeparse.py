@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # Event times are accepted only in this exact shape: date, 'T', time to the
 # second, then 'Z' or an offset of hours or hours and minutes without a colon.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(\d{2})?)$"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}(\d{2})?)\z"
 
 # Calendar dates: yyyy-MM-dd, alone or followed by a space and a time of day.
-CALENDAR_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
+CALENDAR_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
 
 FLOOR_DATE = "1900-01-01"
 

@@ -23,6 +23,10 @@ from lodestar.sources.metrics_store import (
 from lodestar.sources.tables import load_table, table_path
 
 METRICS_TABLE_SCHEMA = "event_date date, event_type string, event_count bigint, unique_users bigint"
+PARSED_SCHEMA = (
+    "event_id string, user_id string, event_type string, session_id string, "
+    "event_ts timestamp, event_date date, received_at timestamp"
+)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def daily_event_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = run_event_job(
         spark, table_path(tables_dir, "raw_events"), f"{work}/output", f"{work}/published", "metrics"
     )
-    return spark.read.schema(METRICS_TABLE_SCHEMA).option("mode", "FAILFAST").json(published)
+    return ev.sort_metrics(spark.read.schema(METRICS_TABLE_SCHEMA).option("mode", "FAILFAST").json(published))
 
 
 # ------------------------------------------------------------ reports
@@ -153,8 +157,11 @@ def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_metrics_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exact metrics as JSON lines (sorted keys, explicit nulls), written as text files."""
-    lines = metrics_json_lines(ev.daily_metrics(_raw(spark, tables_dir), exact=True))
-    out = output_dir or new_work_dir(spark, "metrics_jsonl_export")
+    metrics = ev.daily_metrics(_raw(spark, tables_dir), exact=True)
+    stored = new_work_dir(spark, "metrics_jsonl_export")
+    metrics.write.parquet(f"{stored}/metrics")
+    lines = metrics_json_lines(spark.read.schema(metrics.schema).parquet(f"{stored}/metrics"))
+    out = output_dir or f"{stored}/lines"
     write_json_lines(lines, out)
     return lines
 
@@ -180,13 +187,12 @@ def split_and_store_events(
 ) -> tuple[DataFrame, DataFrame]:
     """Write valid events (partitioned by date) and failing rows with their reason; return both as read back."""
     flagged = ev.with_validation(raw)
-    flagged.where("reason IS NULL").select(*ev.PARSED_COLUMNS).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(clean_dir)
-    flagged.where("reason IS NOT NULL").select("event_id", "received_at", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_dir)
-    return spark.read.parquet(clean_dir), spark.read.parquet(quarantine_dir)
+    clean = flagged.where("reason IS NULL").select(*ev.PARSED_COLUMNS)
+    failing = flagged.where("reason IS NOT NULL").select("event_id", "received_at", "reason")
+    clean.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(clean_dir)
+    failing.write.mode("overwrite").parquet(quarantine_dir)
+    # Declared schemas: a folder without any row has none to infer.
+    return spark.read.schema(clean.schema).parquet(clean_dir), spark.read.schema(failing.schema).parquet(quarantine_dir)
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +214,7 @@ def backfill_events(spark: SparkSession, raw: DataFrame, table_dir: str) -> None
         *ev.PARSED_COLUMNS
     )
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "event_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(table_dir)
@@ -218,7 +224,7 @@ def backfill_events(spark: SparkSession, raw: DataFrame, table_dir: str) -> None
 def read_backfilled_events(spark: SparkSession, table_dir: str, first_day: str | None = None,
                            last_day: str | None = None) -> DataFrame:
     """Read the date-partitioned events table; a day range prunes whole date folders at planning time."""
-    events = spark.read.parquet(table_dir)
+    events = spark.read.schema(PARSED_SCHEMA).parquet(table_dir)
     if first_day is not None:
         events = events.where(F.col("event_date") >= F.lit(first_day).cast("date"))
     if last_day is not None:
@@ -230,7 +236,7 @@ def events_partitioned_backfill(spark: SparkSession, tables_dir: str, table_dir:
     """Backfill the date-partitioned events table from ``raw_events`` and return its content."""
     table_dir = table_dir or f"{new_work_dir(spark, 'events_partitioned_backfill')}/events"
     backfill_events(spark, _raw(spark, tables_dir), table_dir)
-    return spark.read.parquet(table_dir).select(*ev.PARSED_COLUMNS)
+    return read_backfilled_events(spark, table_dir)
 
 
 def published_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

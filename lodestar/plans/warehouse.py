@@ -10,7 +10,7 @@ from lodestar.operators import incremental as inc
 from lodestar.operators.joins import hot_keys
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
-from lodestar.session import new_work_dir
+from lodestar.session import new_work_dir, path_exists
 from lodestar.sources.tables import load_table
 from lodestar.sources.versioned import VersionedTable
 
@@ -36,22 +36,36 @@ def _dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.dim_customers(rt.stg_customers(_t(spark, tables_dir, "raw_customers")))
 
 
+def _as_table(df: DataFrame, name: str) -> DataFrame:
+    """Rebuild ``name`` in full in a fresh folder and make it known by that name."""
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return _as_view(df.sparkSession.read.schema(df.schema).parquet(path), name)
+
+
+def _as_view(df: DataFrame, name: str) -> DataFrame:
+    df.createOrReplaceTempView(name)
+    return df
+
+
 # ------------------------------------------------------------ staging and dimensions
 
 
 def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleansed customers (names upper-cased, email lower-cased, signup date parsed)."""
-    return rt.stg_customers(_t(spark, tables_dir, "raw_customers"))
+    return _as_table(rt.stg_customers(_t(spark, tables_dir, "raw_customers")), "stg_customers")
 
 
 def customers_with_email(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw customers whose email is not NULL."""
-    return rt.customers_with_email(_t(spark, tables_dir, "raw_customers"))
+    found = _as_table(rt.customers_with_email(_t(spark, tables_dir, "raw_customers")), "customers_with_email")
+    return _as_view(found, "customers_with_email_view")
 
 
 def customers_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw customers exactly as loaded."""
-    return rt.customers_passthrough(_t(spark, tables_dir, "raw_customers"))
+    """Raw customers exactly as loaded, as two identical views."""
+    same = rt.customers_passthrough(_t(spark, tables_dir, "raw_customers"))
+    return _as_view(_as_view(same, "customers_passthrough_copy"), "customers_passthrough")
 
 
 def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,13 +84,13 @@ def stg_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension: the cleansed customers."""
-    return _dim_customers(spark, tables_dir)
+    """The customer dimension: the cleansed customers, as a view."""
+    return _as_view(_dim_customers(spark, tables_dir), "dim_customers")
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product dimension: the staged products."""
-    return rt.dim_products(rt.stg_products(_t(spark, tables_dir, "raw_products")))
+    """The product dimension: the staged products, as a view."""
+    return _as_view(rt.dim_products(rt.stg_products(_t(spark, tables_dir, "raw_products"))), "dim_products")
 
 
 def order_status_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,19 +161,19 @@ def incremental_fact_run(
     The first run (or ``full_refresh``) writes the fact in full. Later runs
     merge the source fact rows dated on or after the target's mark. The next
     state goes to a new table version, so a stopped run leaves the target as
-    it was, and a repeated ``run_id`` is skipped. Keys set aside because they
+    it was, and a repeated ``run_id`` is skipped unless it asks for a refresh. Keys set aside because they
     repeat within the delta are stored per run under ``_set_aside``.
     """
     fact = rt.fct_orders(staged_orders, items)
     if full_refresh or not table.exists():
-        table.write(fact, run_id=run_id)
+        table.write(fact, run_id=run_id, again=full_refresh)
         return None
+    aside_dir = f"{table.root}/_set_aside/run={run_id or 'latest'}"
     if run_id is not None and table.run_done(run_id):
-        return spark.read.parquet(f"{table.root}/_set_aside/run={run_id}")
+        return spark.read.parquet(aside_dir) if path_exists(spark, aside_dir) else None
     target = table.read()
     delta = inc.delta_since_mark(target, fact)
     next_state, set_aside = inc.merge_by_key(target, delta, "order_id")
-    aside_dir = f"{table.root}/_set_aside/run={run_id or 'latest'}"
     set_aside.write.mode("overwrite").parquet(aside_dir)
     table.write(next_state.select(*rt.FACT_COLUMNS), run_id=run_id)
     return spark.read.parquet(aside_dir)
@@ -174,6 +188,9 @@ def update_history(spark: SparkSession, extracts: DataFrame, table: VersionedTab
     An empty table is built in one pass over all runs. Otherwise each run not
     yet applied is merged in time order, one new table version per run; the
     run time is the run id, so a run already applied is never merged twice.
+    A run older than the newest one applied can't be merged at the end of the
+    history: the table is then built anew, for which ``extracts`` must hold all
+    runs applied before.
     Keys skipped for conflicting rows are written per run under ``skipped_dir``.
     Returns the run times merged incrementally.
     """
@@ -182,14 +199,17 @@ def update_history(spark: SparkSession, extracts: DataFrame, table: VersionedTab
     if skipped_dir:
         hist.skipped_keys(extracts).write.mode("overwrite").parquet(skipped_dir)
     if not table.exists():
-        table.write(hist.build_history(extracts), run_id="bootstrap-" + run_ids[runs[-1]] if runs else None)
-        for t in runs:
-            table.mark_run(run_ids[t])
+        table.write(hist.build_history(extracts), run_id=list(run_ids.values()))
         return []
+    applied = table.runs()
+    pending = [t for t in runs if run_ids[t] not in applied]
+    if pending and applied and run_ids[pending[0]] < max(applied):
+        if lacking := set(applied) - set(run_ids.values()):
+            raise ValueError(f"a late extract needs all runs to rebuild the history; missing: {sorted(lacking)}")
+        table.write(hist.build_history(extracts), run_id=list(run_ids.values()))
+        return [run_ids[t] for t in pending]
     merged = []
-    for t in runs:
-        if table.run_done(run_ids[t]):
-            continue
+    for t in pending:
         run_rows = extracts.where(F.col(hist.RUN_COL) == F.lit(t)).drop(hist.RUN_COL)
         table.write(hist.merge_run(table.read(), run_rows, F.lit(t).cast("timestamp")), run_id=run_ids[t])
         merged.append(run_ids[t])
@@ -358,8 +378,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str, as
     staged_customers = table("stg_customers", rt.stg_customers(raw_customers))
     table("stg_customers_v2", rt.customers_with_email(raw_customers))
     rt.customers_with_email(raw_customers).createOrReplaceTempView("stg_customers_v3")
-    rt.customers_passthrough(raw_customers).createOrReplaceTempView("stg_customer_mkb")
-    rt.customers_passthrough(raw_customers).createOrReplaceTempView("stg_customer_mkb2")
+    rt.customers_passthrough(raw_customers).createOrReplaceTempView("customers_passthrough")
+    rt.customers_passthrough(raw_customers).createOrReplaceTempView("customers_passthrough_copy")
     staged_orders = rt.stg_orders(raw_orders)
     staged_orders.createOrReplaceTempView("stg_orders")
     rt.stg_order_items(raw_items).createOrReplaceTempView("stg_order_items")

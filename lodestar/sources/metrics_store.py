@@ -26,7 +26,8 @@ def write_metrics_jsonl(metrics: DataFrame, output_dir: str) -> str:
     """
     spark = metrics.sparkSession
     folder = f"{output_dir.rstrip('/')}/{METRICS_FOLDER}"
-    metrics.coalesce(1).write.mode("overwrite").json(folder)
+    one = metrics.repartition(1).sortWithinPartitions(F.asc_nulls_first("event_date"), F.asc_nulls_first("event_type"))
+    one.write.mode("overwrite").json(folder)
     parts = [n for n in list_dir(spark, folder) if n.startswith("part-")]
     if not parts:
         raise FileNotFoundError(f"no metrics file was written to {folder}")
@@ -47,11 +48,14 @@ def load_metrics(spark: SparkSession, path: str) -> DataFrame:
     fails the read.
     """
     try:
-        df = spark.read.schema(STORED_METRICS_SCHEMA).option("mode", "FAILFAST").json(path)
+        lines = spark.read.text(path).where(F.trim("value") != "")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], STORED_METRICS_SCHEMA)
         raise
+    # Only an object may stand on a line: the JSON reader would take an array for several rows or none.
+    line = F.when(F.ltrim("value").startswith("{"), F.col("value")).otherwise(F.raise_error(F.lit("a stored metrics line is not a JSON object")))
+    df = lines.select(F.from_json(line, STORED_METRICS_SCHEMA, {"mode": "FAILFAST"}).alias("row")).select("row.*")
     return df.select(
         "event_date",
         "event_type",

@@ -5,7 +5,9 @@ deletes the input before it is consumed. A merge therefore reads the current
 version and writes the next one into a new folder. A version counts only once
 Spark's commit protocol has written its ``_SUCCESS`` marker, so a job stopped
 half-way leaves the table exactly as it was; the rerun writes a fresh version.
-A run id, when given, makes a repeated run a no-op.
+A run id, when given, makes a repeated run a no-op. The ids of all runs that a
+version holds are written before its rows and count only once the version is
+committed, so a table and its runs can never disagree.
 """
 
 from __future__ import annotations
@@ -48,27 +50,34 @@ class VersionedTable:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         return self.spark.read.parquet(self._folder(version))
 
-    def _run_marker(self, run_id: str) -> str:
-        return f"{self.root}/_runs/{run_id}"
+    def _runs_file(self, version: int) -> str:
+        return f"{self.root}/_runs/{version:08d}"
 
-    def run_done(self, run_id: str) -> bool:
-        return read_text_file(self.spark, self._run_marker(run_id)) is not None
-
-    def mark_run(self, run_id: str, version: int | None = None) -> None:
-        """Record ``run_id`` as applied (to the current version unless given)."""
-        version = version if version is not None else self.current_version()
-        write_text_file(self.spark, self._run_marker(run_id), str(version))
+    def runs(self) -> list[str]:
+        """Ids of all runs that the table holds, in the order they were applied."""
+        version = self.current_version()
+        text = read_text_file(self.spark, self._runs_file(version)) if version is not None else None
+        return (text or "").splitlines()
 
-    def write(self, df: DataFrame, run_id: str | None = None, partition_by: list[str] | None = None) -> int | None:
-        """Write ``df`` as the next version; returns it, or None when ``run_id`` already ran."""
-        if run_id is not None and self.run_done(run_id):
+    def run_done(self, run_id: str) -> bool:
+        return run_id in self.runs()
+
+    def write(self, df: DataFrame, run_id: str | list[str] | None = None, partition_by: list[str] | None = None,
+              again: bool = False) -> int | None:
+        """Write ``df`` as the next version, holding the run or runs of ``run_id``.
+
+        Returns the version, or None when all those runs are in the table
+        already; ``again`` writes it all the same.
+        """
+        run_ids = [run_id] if isinstance(run_id, str) else run_id or []
+        before = self.runs()
+        if run_ids and not again and set(run_ids) <= set(before):
             return None
         existing = self._versions()
         version = (existing[-1] + 1) if existing else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        write_text_file(self.spark, self._runs_file(version), "\n".join(dict.fromkeys(before + run_ids)))
         writer.parquet(self._folder(version))
-        if run_id is not None:
-            write_text_file(self.spark, self._run_marker(run_id), str(version))
         return version

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lodestar.functions.timeparse import parse_event_time
+from lodestar.functions.timeparse import parse_calendar_date, parse_event_time
 from lodestar.operators import events as ev
 from lodestar.operators.summary import metrics_summary
+from lodestar.plans.events import backfill_events, read_backfilled_events, split_and_store_events
 
 RAW = "event_id string, user_id string, event_type string, timestamp string, session_id string, received_at timestamp"
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -42,19 +43,33 @@ def test_event_time_accepts_only_the_exact_shape(spark):
     assert got == cases
 
 
-def test_job_test_input_gives_three_groups(spark):
+def test_metrics_come_sorted_with_users_counted_once(spark):
     df = raw(spark, [
-        ("e1", "u1", "page_view", "2026-01-30T10:00:00Z"),
-        ("e2", "u2", "page_view", "2026-01-30T11:00:00Z"),
-        ("e3", "u1", "signup", "2026-01-30T12:00:00Z"),
-        ("e4", "u3", "purchase", "2026-01-31T09:00:00Z"),
+        ("a", "u8", "search", "2024-12-31T23:59:59Z"),
+        ("b", "u8", "search", "2025-01-01T00:59:59+01"),  # the same UTC day
+        ("c", "", "search", "2024-12-31T01:00:00Z"),      # an empty id is a user too
+        ("d", "u8", "add_to_cart", "2024-12-31T02:00:00Z"),
     ])
-    rows = ev.sort_metrics(ev.daily_metrics(df, exact=True)).collect()
-    assert [(str(r.event_date), r.event_type, r.event_count, r.unique_users) for r in rows] == [
-        ("2026-01-30", "page_view", 2, 2),
-        ("2026-01-30", "signup", 1, 1),
-        ("2026-01-31", "purchase", 1, 1),
-    ]
+    for exact in (True, False):
+        rows = ev.sort_metrics(ev.daily_metrics(df, exact=exact)).collect()
+        assert [(str(r.event_date), r.event_type, r.event_count, r.unique_users) for r in rows] == [
+            ("2024-12-31", "add_to_cart", 1, 1),
+            ("2024-12-31", "search", 3, 2),
+        ]
+
+
+def test_a_line_break_behind_a_date_makes_it_invalid(spark):
+    df = spark.createDataFrame([("2025-01-01",), ("2025-01-01\n",)], "s string")
+    assert [r.d is None for r in df.select(parse_calendar_date("s").alias("d")).collect()] == [False, True]
+
+
+def test_logs_of_only_valid_or_only_invalid_rows(spark, scratch):
+    for name, time, counts in (("good", "2025-02-03T04:05:06Z", (1, 0)), ("bad", "never", (0, 1))):
+        df = raw(spark, [("a", "u1", "click", time)])
+        clean, failing = split_and_store_events(spark, df, f"{scratch}/{name}/clean", f"{scratch}/{name}/failing")
+        assert (clean.count(), failing.count()) == counts
+        backfill_events(spark, df, f"{scratch}/{name}/dates")
+        assert read_backfilled_events(spark, f"{scratch}/{name}/dates").count() == counts[0]
 
 
 def test_metrics_keep_bad_times_null_types_and_repeats(spark):
@@ -77,18 +92,16 @@ def test_metrics_keep_bad_times_null_types_and_repeats(spark):
     assert sum(c for c, _ in got.values()) == df.count()
 
 
-def test_summary_of_sample_metrics(spark):
+def test_summary_adds_counts_and_skips_bad_dates(spark):
     metrics = spark.createDataFrame([
-        ("2026-01-30", "page_view", 5, 3),
-        ("2026-01-30", "purchase", 2, 2),
-        ("not-a-date", None, 4, 1),
-        ("2026-02-01", "", 1, None),
+        ("2024-10-09", "search", 11, 7),
+        ("2024-10-08", "search", 1, 1),
+        ("someday", None, 20, None),
+        (None, "", 3, 2),
     ], "event_date string, event_type string, event_count bigint, unique_users bigint")
     r = metrics_summary(metrics).first()
-    assert r.total_events == 12
-    assert r.event_types == {"page_view": 5, "purchase": 2, "unknown": 5}
-    assert (r.date_range.start, r.date_range.end) == ("2026-01-30", "2026-02-01")
-    assert r.daily_unique_users_sum == 6
+    assert (r.total_events, r.event_types, r.daily_unique_users_sum) == (35, {"search": 12, "unknown": 23}, 10)
+    assert (r.date_range.start, r.date_range.end) == ("2024-10-08", "2024-10-09")
 
 
 def test_summary_of_nothing(spark):

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import history as hist
 from lodestar.operators import incremental as inc
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
-from lodestar.plans.warehouse import incremental_fact_run
+from lodestar.plans.warehouse import (
+    customers_passthrough,
+    customers_with_email,
+    dim_customers,
+    dim_products,
+    incremental_fact_run,
+    stg_customers,
+    update_history,
+)
 from lodestar.sources.versioned import VersionedTable
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"
@@ -237,3 +247,36 @@ def test_stored_history_catches_up_run_by_run(spark, tmp_path):
     assert len(merged) == 2
     assert update_history(spark, extracts, table) == []
     assert canon(table.read()) == canon(hist.build_history(extracts))
+
+
+def test_the_first_run_can_be_repeated_and_refreshed(spark, scratch):
+    orders = rt.stg_orders(spark.createDataFrame([(1, 5, "2025-01-02", "NEW", None)], "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"))
+    lines = lambda n: spark.createDataFrame([(1, 9, n, Decimal("2.00"))], "order_id bigint, product_id bigint, quantity bigint, price decimal(18,2)")
+    table = VersionedTable(spark, f"{scratch}/fact")
+    for _ in range(2):
+        assert incremental_fact_run(spark, orders, lines(1), table, run_id="r1") is None
+    assert len(table.committed_versions()) == 1
+    incremental_fact_run(spark, orders, lines(3), table, run_id="r1", full_refresh=True)
+    assert len(table.committed_versions()) == 2
+
+
+def test_a_late_extract_rebuilds_the_history(spark, scratch):
+    when = lambda day: dt.datetime(2025, 1, day)
+    rows = [(1, "A", "B", "a@x.example", city, "NY", "2024-01-01", when(day)) for city, day in (("Ada", 6), ("Bree", 13), ("Cole", 20))]
+    extracts = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string, city string, state string, signup_date string, extracted_at timestamp")
+    table = VersionedTable(spark, f"{scratch}/history")
+    update_history(spark, extracts.where("city <> 'Bree'"), table)
+    update_history(spark, extracts, table)
+    update_history(spark, extracts, table)
+    assert sorted(r.city for r in table.read().collect()) == ["Ada", "Bree", "Cole"]
+    assert len(table.committed_versions()) == 2
+    with pytest.raises(ValueError, match="late extract"):
+        early = extracts.where("city = 'Ada'").withColumn("extracted_at", F.lit(when(2)))
+        update_history(spark, early, table)
+
+
+def test_models_can_be_read_by_name(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for job in (stg_customers, customers_with_email, customers_passthrough, dim_customers, dim_products):
+        rows = job(spark, tables)
+        assert spark.table(job.__name__).count() == rows.count() > 0
