@@ -148,9 +148,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 def sanitised(text: str | Column, spans: str | Column) -> Column:
     """``text`` with every span replaced: entities by their kind, general terms by ``[word]``, removed ones by nothing."""
 
-    def run(texts, all_spans):
+    def run(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
         out = []
-        for whole, listed in zip(texts, all_spans, strict=True):
+        for whole, listed in zip(texts.to_pylist(), all_spans.to_pylist(), strict=True):
             for kind, start, end in sorted((x.split(":") for x in (listed or "").split(",") if x), key=lambda x: -int(x[1])):
                 new = {"general": "[word]", "removed": ""}.get(kind, f"[{kind}]")
                 whole = whole[: int(start)] + new + whole[int(end) :]
