@@ -48,13 +48,13 @@ def load_metrics(spark: SparkSession, path: str) -> DataFrame:
     fails the read.
     """
     try:
-        lines = spark.read.text(path).where(F.trim("value") != "")
+        lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], STORED_METRICS_SCHEMA)
         raise
     # Only an object may stand on a line: the JSON reader would take an array for several rows or none.
-    line = F.when(F.ltrim("value").startswith("{"), F.col("value")).otherwise(F.raise_error(F.lit("a stored metrics line is not a JSON object")))
+    line = F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")).otherwise(F.raise_error(F.lit("a stored metrics line is not a JSON object")))
     df = lines.select(F.from_json(line, STORED_METRICS_SCHEMA, {"mode": "FAILFAST"}).alias("row")).select("row.*")
     return df.select(
         "event_date",
