@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.labels import is_blank, type_or_unknown
 from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.functions.timeparse import (
+    SECONDS_PER_DAY,
     parse_event_time,
     seconds_between,
     utc_date,
@@ -86,6 +87,24 @@ def daily_metrics(raw: DataFrame, exact: bool = True, lg_k: int = DEFAULT_LG_K)
     )
 
 
+def metrics_restatements(raw: DataFrame) -> DataFrame:
+    """Daily metrics as the run at the end of each UTC day saw them, and as the whole log has them.
+
+    A run sees the events received before its day ended. Events are counted per
+    user first, so one pass gives both distinct counts without expanding rows.
+    """
+    events = timed_events(raw, ["event_type", "user_id", "received_at"])
+    midnight = (F.unix_date("event_date").cast("long") + 1) * SECONDS_PER_DAY * 1_000_000
+    seen = F.count_if(F.unix_micros("received_at") < midnight)
+    users = events.groupBy("event_date", "event_type", "user_id").agg(F.count(F.lit(1)).alias("n"), seen.alias("seen"))
+    return users.groupBy("event_date", "event_type").agg(
+        F.sum("seen").alias("published_events"),
+        F.count(F.when(F.col("seen") > 0, F.col("user_id"))).alias("published_users"),
+        F.sum("n").alias("final_events"),
+        F.count("user_id").alias("final_users"),
+    )
+
+
 def sort_metrics(metrics: DataFrame) -> DataFrame:
     """Metrics ordered by date then type, NULLs first."""
     return metrics.orderBy(F.col("event_date").asc_nulls_first(), F.col("event_type").asc_nulls_first())

@@ -6,12 +6,12 @@ window on the join key (customer states, distinct parent keys, the term
 vocabulary, a history partitioned by customer), Spark reuses that side's
 partitioning and cannot split. ``spread_join`` handles those joins itself:
 
-1. Hot keys are found on a sample of the large side: any key whose share of
-   the sample reaches ``1 / (2 * buckets)`` over at least ``MIN_SAMPLED_ROWS``
-   sampled rows (at most ``2 * buckets`` keys, so the list sent to the driver
-   is bounded).
+1. Hot keys are counted on the large side: any key that holds at least
+   ``1 / (2 * buckets)`` of its rows (at most ``2 * buckets`` keys, so the list
+   sent to the driver is bounded).
 2. Rows of the large side with a hot key get a random bucket in
-   ``[0, buckets)``; all other rows get bucket 0.
+   ``[0, buckets)``; all other rows get bucket 0. Rows without a key match
+   nothing, so where the join keeps them they get random buckets too.
 3. Rows of the small side with a hot key are copied to every bucket; others
    stay in bucket 0. The join then matches on the key and the bucket.
 
@@ -29,23 +29,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 20
 _BUCKET = "_spread_bucket"
 
 
-def hot_keys(big: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS, fraction: float = SAMPLE_FRACTION,
-             seed: int = 7) -> list:
-    """Keys whose share of a sample of ``big`` is at least ``1 / (2 * buckets)``.
+def hot_keys(big: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> list:
+    """Keys that hold at least ``1 / (2 * buckets)`` of the rows of ``big`` that have a key.
 
-    At most ``2 * buckets`` keys can reach that share, so the list is bounded.
+    The counts combine before the shuffle, and at most ``2 * buckets`` keys can
+    reach that share, so the list is bounded.
     """
-    sample = big.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    total = sample.agg(F.count(F.lit(1))).scalar()
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    # A key needs a share of at least 1 / (2 * buckets) and enough sampled rows
-    # to tell it from sampling noise.
-    hot = counts.where((F.col("n") * F.lit(2 * buckets) >= total) & (F.col("n") >= F.lit(MIN_SAMPLED_ROWS)))
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    hot = counts.where(F.col("n") * F.lit(2 * buckets) >= total)
     return [r[0] for r in hot.orderBy(F.desc("n")).limit(2 * buckets).collect()]
 
 
@@ -62,17 +57,17 @@ def spread_join(
     """Join ``big`` to ``small`` on ``big_key == small_key`` (and ``extra``), spreading hot keys.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``. ``keys`` may name the hot
-    keys directly; otherwise they are found on a sample of ``big``.
+    keys directly; otherwise they are counted on ``big``.
     """
     hot = hot_keys(big, big_key, buckets) if keys is None else list(keys)
     cond = big[big_key] == small[small_key]
     if extra is not None:
         cond = cond & extra
-    if not hot:
+    if not hot and how == "inner":
         return big.join(small, cond, how)
-    hot_lit = F.array(*[F.lit(k) for k in hot])
-    is_hot_big = F.array_contains(hot_lit, F.col(big_key))
-    is_hot_small = F.array_contains(hot_lit, F.col(small_key))
+    among = lambda key: F.col(key).isin(hot) if hot else F.lit(False)
+    is_hot_small = among(small_key)
+    is_hot_big = among(big_key) if how == "inner" else among(big_key) | F.col(big_key).isNull()
     b = big.withColumn(_BUCKET, F.when(is_hot_big, (F.rand(11) * buckets).cast("int")).otherwise(F.lit(0)))
     s = small.withColumn(
         _BUCKET,

@@ -122,8 +122,8 @@ def orders_without_lines(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphan_order_items(raw_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Lines whose order id matches no order; repeats kept."""
-    known = raw_orders.select("order_id").distinct()
-    return items.join(known, "order_id", "left_anti").select("order_id", "product_id", "quantity", "price")
+    known = raw_orders.select(F.col("order_id").alias("_order")).distinct()
+    return spread_join(items, known, "order_id", "_order", "left_anti").select("order_id", "product_id", "quantity", "price")
 
 
 def latest_order_versions(raw_orders: DataFrame) -> DataFrame:
@@ -281,3 +281,41 @@ def approx_distinct_buyers_daily(raw_orders: DataFrame, lg_k: int = DEFAULT_LG_K
         approx_distinct("customer_id", lg_k).alias("approx_buyers"),
     )
 
+
+def orders_by_status(raw_orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Orders whose newest version stands in each status, and the statuses without orders.
+
+    Statuses compare exactly; ``description`` is NULL for one the lookup lacks.
+    """
+    listed = statuses.select("status", "description", F.lit(0).alias("n"))
+    found = latest_order_versions(raw_orders).select("status", F.lit(None).cast("string").alias("description"), F.lit(1).alias("n"))
+    return listed.unionByName(found).groupBy("status").agg(F.max("description").alias("description"), F.sum("n").alias("orders"))
+
+
+def sales_dashboard(
+    raw_orders: DataFrame, items: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, hot_customers: list | None = None
+) -> DataFrame:
+    """Orders, customers, units and revenue per month, customer state, product category and order status.
+
+    Every order counts in its newest version and every line once, however often
+    its customer or product is repeated. Lines are summed per order and product,
+    then per order and category, before they meet the orders; an order is one
+    row per category from there on, so counting rows counts orders.
+    """
+    categories = raw_products.groupBy(F.col("product_id").alias("_product")).agg(F.max("category").alias("category"))
+    lines = items.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(line_amount("quantity", "price")).alias("revenue")
+    )
+    lines = spread_join(lines, categories, "product_id", "_product", "left")
+    lines = lines.groupBy("order_id", "category").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    orders = latest_order_versions(raw_orders).select(
+        "order_id", "customer_id", month_start(parse_calendar_date("order_date")).alias("month"), "status"
+    )
+    states = customer_states(raw_customers).withColumnRenamed("customer_id", "_customer")
+    orders = spread_join(orders, states, "customer_id", "_customer", "left", keys=hot_customers)
+    return orders.join(lines, "order_id").groupBy("month", "state", "category", "status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(AMOUNT_TYPE).alias("revenue"),
+    )

@@ -250,3 +250,8 @@ def published_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, table_path(tables_dir, "raw_events"), f"{work}/output", f"{work}/published", "metrics"
     )
     return summarise(load_metrics(spark, published))
+
+
+def metrics_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late arrivals change the daily metrics after the run at midnight."""
+    return ev.metrics_restatements(_raw(spark, tables_dir))

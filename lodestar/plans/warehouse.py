@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import history as hist
 from lodestar.operators import incremental as inc
+from lodestar.operators.baskets import baskets, bought_together
 from lodestar.operators.joins import hot_keys
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
@@ -164,15 +165,14 @@ def incremental_fact_run(
     it was, and a repeated ``run_id`` is skipped unless it asks for a refresh. Keys set aside because they
     repeat within the delta are stored per run under ``_set_aside``.
     """
-    fact = rt.fct_orders(staged_orders, items)
     if full_refresh or not table.exists():
-        table.write(fact, run_id=run_id, again=full_refresh)
+        table.write(rt.fct_orders(staged_orders, items), run_id=run_id, again=full_refresh)
         return None
     aside_dir = f"{table.root}/_set_aside/run={run_id or 'latest'}"
     if run_id is not None and table.run_done(run_id):
         return spark.read.parquet(aside_dir) if path_exists(spark, aside_dir) else None
     target = table.read()
-    delta = inc.delta_since_mark(target, fact)
+    delta = inc.fact_since_mark(target, staged_orders, items)
     next_state, set_aside = inc.merge_by_key(target, delta, "order_id")
     set_aside.write.mode("overwrite").parquet(aside_dir)
     table.write(next_state.select(*rt.FACT_COLUMNS), run_id=run_id)
@@ -342,10 +342,12 @@ def run_warehouse_tests(
 
 def warehouse_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared data tests with failure counts; failing rows are stored per test."""
-    failures_dir = f"{new_work_dir(spark, 'warehouse_tests')}/failures"
+    work = new_work_dir(spark, "warehouse_tests")
+    failures_dir = f"{work}/failures"
+    build_fact(spark, tables_dir).write.parquet(f"{work}/fct_orders")
     return run_warehouse_tests(
         _dim_customers(spark, tables_dir),
-        build_fact(spark, tables_dir),
+        spark.read.parquet(f"{work}/fct_orders"),
         _t(spark, tables_dir, "raw_customers"),
         failures_dir,
         _hot_customers(spark, tables_dir),
@@ -410,3 +412,30 @@ def warehouse_full_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_snapshot_skipped_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers left out of an extract run because the run holds differing rows for them."""
     return hist.skipped_keys(_t(spark, tables_dir, "customer_extracts"))
+
+
+def sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset behind the sales dashboard, rebuilt as a table on every run."""
+    tables = (_t(spark, tables_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers", "raw_products"))
+    return _as_table(rt.sales_dashboard(*tables, _hot_customers(spark, tables_dir)), "sales_dashboard")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    bought = baskets(_t(spark, tables_dir, "raw_order_items"))
+    path = f"{new_work_dir(spark, 'products_bought_together')}/baskets"
+    bought.write.parquet(path)
+    return bought_together(spark.read.schema(bought.schema).parquet(path))
+
+
+def fct_orders_set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order keys that each incremental run of the order fact sets aside: one run per delivery of the order feed."""
+    feed, items = _t(spark, tables_dir, "order_feed"), _t(spark, tables_dir, "raw_order_items")
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'fct_orders_set_aside')}/fct_orders")
+    found = spark.createDataFrame([], "run_at timestamp, order_id bigint, delta_rows bigint")
+    for (run_at,) in feed.select("delivered_at").distinct().orderBy("delivered_at").collect():
+        orders = rt.stg_orders(feed.where(F.col("delivered_at") <= F.lit(run_at)))
+        aside = incremental_fact_run(spark, orders, items, table, run_id=run_at.strftime("%Y%m%dT%H%M%S%f"))
+        if aside is not None:
+            found = found.unionByName(aside.select(F.lit(run_at).alias("run_at"), "order_id", F.col("rows").alias("delta_rows")))
+    return found

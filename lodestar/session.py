@@ -67,12 +67,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dir(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside ``path`` (empty if it is missing)."""
+def list_dir(spark: SparkSession, path: str, files_only: bool = False) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty if it is missing), without folders if ``files_only``."""
     fs, hpath = _jvm_path(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if not (files_only and status.isDirectory()))
 
 
 def copy_file(spark: SparkSession, src: str, dst: str) -> str:

@@ -15,6 +15,7 @@ SCHEMAS: dict[str, str] = {
         "session_id string, received_at timestamp"
     ),
     "doc_files": "path string, content string, modified_at timestamp",
+    "folder_files": "path string, content binary",
     "search_queries": "query_id bigint, query string, k int",
     "raw_customers": (
         "customer_id bigint, first_name string, last_name string, email string, "
@@ -28,6 +29,10 @@ SCHEMAS: dict[str, str] = {
         "order_id bigint, customer_id bigint, order_date string, status string, "
         "updated_at timestamp"
     ),
+    "order_feed": (
+        "order_id bigint, customer_id bigint, order_date string, status string, "
+        "updated_at timestamp, delivered_at timestamp"
+    ),
     "raw_order_items": "order_id bigint, product_id bigint, quantity bigint, price decimal(18,2)",
     "raw_products": "product_id bigint, product_name string, category string",
     "order_status": "status string, description string",

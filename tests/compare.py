@@ -19,6 +19,7 @@ TABLES = [
     "raw_customers",
     "customer_extracts",
     "raw_orders",
+    "order_feed",
     "raw_order_items",
     "raw_products",
     "order_status",

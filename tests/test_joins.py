@@ -28,8 +28,8 @@ def test_spread_join_equals_plain_join(spark, how):
 
 
 def test_no_hot_keys_is_a_plain_join(spark):
-    big = spark.createDataFrame([(i, i % 10) for i in range(100)], "id int, k int")
-    small = spark.createDataFrame([(k,) for k in range(10)], "sk int")
+    big = spark.createDataFrame([(i, i % 500) for i in range(1000)], "id int, k int")
+    small = spark.createDataFrame([(k,) for k in range(500)], "sk int")
     joined = spread_join(big, small, "k", "sk")
-    assert joined.count() == 100
+    assert joined.count() == 1000
     assert "_spread_bucket" not in joined._jdf.queryExecution().executedPlan().toString()

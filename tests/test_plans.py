@@ -65,7 +65,7 @@ def test_hot_customer_is_spread_over_tasks(spark):
                                        "order_amount decimal(38,2)")
     customers = spark.createDataFrame([(c, "S" + str(c % 7)) for c in [1000] + list(range(2000, 2500))],
                                       "customer_id bigint, state string")
-    assert hot_keys(fact, "customer_id", fraction=0.05) == [1000]
+    assert hot_keys(fact, "customer_id") == [1000]
     df = rt.revenue_by_state(fact, customers)
     got = {r.state: r.orders for r in df.collect()}
     want = {}
