@@ -15,6 +15,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "lodestar" / "plans" / "sql"
 TABLES = [
     "raw_events",
     "doc_files",
+    "folder_files",
     "search_queries",
     "raw_customers",
     "customer_extracts",
