@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.storage import stored
-from lodestar.llm.words import mixed, text_buffers, word_spans
+from lodestar.llm.words import mixed, slices, text_buffers, word_spans
 
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 1 << 18
@@ -150,18 +150,22 @@ class Mix:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its words ``low`` to ``high``, with the white space between them."""
+    """Replace each text by its passages, a row each: words ``low`` to ``high`` with the white space between them."""
     for batch in batches:
-        data, offsets = text_buffers(batch.column("text"))
-        starts, _, owner = word_spans(data, offsets)
-        first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-        bounds = np.r_[starts, len(data)]
-        texts = []
-        for i, (low, high) in enumerate(zip(batch.column("low").to_pylist(), batch.column("high").to_pylist(), strict=True)):
-            begin = bounds[first[i] + low] if low else offsets[i]
-            end = bounds[first[i] + high] if first[i] + high < first[i + 1] else offsets[i + 1]
-            texts.append(data[begin:end].tobytes().decode())
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        for part in slices(batch, "text"):
+            data, offsets = text_buffers(part.column("text"))
+            starts, _, owner = word_spans(data, offsets)
+            first = np.searchsorted(owner, np.arange(part.num_rows + 1))
+            bounds = np.r_[starts, len(data)]
+            texts, origin = [], []
+            for i, passages in enumerate(part.column("passages").to_pylist()):
+                for span in passages:
+                    low, high = first[i] + span["low"], first[i] + span["high"]
+                    begin = bounds[low] if span["low"] else offsets[i]
+                    end = bounds[high] if high < first[i + 1] else offsets[i + 1]
+                    texts.append(data[begin:end].tobytes().decode())
+                    origin.append(i)
+            yield pa.record_batch({"text": pa.array(texts, pa.string()), "rest": part.column("rest").take(pa.array(origin, pa.int64()))})
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
@@ -179,9 +183,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     drawn = drawn.withColumn("piece", F.sum("new").over(order))
     spans = drawn.groupBy("doc_id", "row", "turn", "piece").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     held = docs.select(F.col("doc_id").alias("key"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
-    spans = spans.select(F.col("doc_id").alias("key"), "low", "high")
-    rows = held.join(spans, "key").select("text", "rest", "low", "high")
-    rows = rows.mapInArrow(_cut, rows.schema)
+    # A text travels once, however many passages are taken of it.
+    spans = spans.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("passages"))
+    rows = held.join(spans, "key").select("text", "rest", "passages")
+    rows = rows.mapInArrow(_cut, rows.select("text", "rest").schema)
     fields = {c: F.col("text") if c == "text" else F.col("rest")[c] for c in docs.columns}
     if "n_chars" in fields:
         fields["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
