@@ -5,12 +5,16 @@ its outputs and checkpoint, starts its streaming queries and returns them.
 Progress and operator state live in the checkpoint, and every sink is either
 Spark's exactly-once file sink or an idempotent ``foreachBatch`` sink, so a
 job stopped at any point resumes from its checkpoint without losing a row or
-counting one twice. ``trigger`` is passed through, e.g. ``{"availableNow":
+counting one twice. State that grows with the log (users, event ids, orders) is
+kept in RocksDB, on disk, not on the executors' heaps. ``trigger`` is passed through, e.g. ``{"availableNow":
 True}`` to drain what has landed, or ``{"processingTime": "1 minute"}``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from lodestar.operators import events as ev
 from lodestar.streaming.sinks import SmallTableUpsert, UpdateLog
 from lodestar.sources.tables import SCHEMAS
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -34,11 +39,26 @@ def read_event_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet
     return reader.load(landing_dir)
 
 
-def _start(writer, trigger: dict | None, checkpoint: str, name: str) -> StreamingQuery:
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB: they copy the session's settings as they start."""
+    before = spark.conf.get(STATE_PROVIDER_KEY, None)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_KEY)
+        else:
+            spark.conf.set(STATE_PROVIDER_KEY, before)
+
+
+def _start(spark: SparkSession, writer, trigger: dict | None, checkpoint: str, name: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint).queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 # ------------------------------------------------------------ clean ingest
@@ -54,9 +74,9 @@ def start_event_ingest(stream: DataFrame, clean_dir: str, quarantine_dir: str, c
     flagged = ev.with_validation(stream)
     clean = flagged.where("reason IS NULL").select(*ev.PARSED_COLUMNS)
     bad = flagged.where("reason IS NOT NULL").select("event_id", "received_at", "reason")
-    q1 = _start(clean.writeStream.format("parquet").partitionBy("event_date").outputMode("append").option("path", clean_dir),
+    q1 = _start(stream.sparkSession, clean.writeStream.format("parquet").partitionBy("event_date").outputMode("append").option("path", clean_dir),
                 trigger, f"{checkpoint_dir}/clean", "event_ingest_clean")
-    q2 = _start(bad.writeStream.format("parquet").outputMode("append").option("path", quarantine_dir),
+    q2 = _start(stream.sparkSession, bad.writeStream.format("parquet").outputMode("append").option("path", quarantine_dir),
                 trigger, f"{checkpoint_dir}/quarantine", "event_ingest_quarantine")
     return [q1, q2]
 
@@ -84,9 +104,9 @@ def start_daily_metrics(stream: DataFrame, table_dir: str, checkpoint_dir: str,
         .groupBy("event_date", "event_type")
         .agg(F.count(F.lit(1)).alias("unique_users"))
     )
-    q1 = _start(counts.writeStream.outputMode("update").foreachBatch(counts_table.merge),
+    q1 = _start(stream.sparkSession, counts.writeStream.outputMode("update").foreachBatch(counts_table.merge),
                 trigger, f"{checkpoint_dir}/counts", "daily_metrics_counts")
-    q2 = _start(users.writeStream.outputMode("update").foreachBatch(users_table.merge),
+    q2 = _start(stream.sparkSession, users.writeStream.outputMode("update").foreachBatch(users_table.merge),
                 trigger, f"{checkpoint_dir}/users", "daily_metrics_users")
     return [q1, q2]
 
@@ -118,7 +138,7 @@ def start_approx_daily_users(stream: DataFrame, table_dir: str, checkpoint_dir:
         approx_distinct("user_id", lg_k).alias("approx_users"),
     )
     sink = SmallTableUpsert(stream.sparkSession, table_dir, ["event_date"])
-    return _start(daily.writeStream.outputMode("update").foreachBatch(sink.merge), trigger, checkpoint_dir, "approx_daily_users")
+    return _start(stream.sparkSession, daily.writeStream.outputMode("update").foreachBatch(sink.merge), trigger, checkpoint_dir, "approx_daily_users")
 
 
 def read_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
@@ -143,7 +163,7 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, tr
         .agg(F.count(F.lit(1)).alias("events"), approx_distinct("user_id").alias("approx_users"))
         .select(F.col("w.start").alias("hour_start"), "event_type", "events", "approx_users")
     )
-    return _start(hourly.writeStream.format("parquet").outputMode("append").option("path", out_dir),
+    return _start(stream.sparkSession, hourly.writeStream.format("parquet").outputMode("append").option("path", out_dir),
                   trigger, checkpoint_dir, "hourly_counts")
 
 
@@ -186,12 +206,10 @@ def first_delivery_processor(columns: list[str], time_col: str = "received_at")
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass each event id once, with its first delivery; seen ids are kept in checkpointed state forever."""
-    spark = stream.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     firsts = stream.select(*ev.RAW_EVENT_COLUMNS).groupBy("event_id").transformWithStateInPandas(
         statefulProcessor=first_delivery_processor(list(ev.RAW_EVENT_COLUMNS)), outputStructType=_DEDUP_SCHEMA, outputMode="Append", timeMode="None"
     )
-    return _start(firsts.writeStream.format("parquet").outputMode("append").option("path", out_dir),
+    return _start(stream.sparkSession, firsts.writeStream.format("parquet").outputMode("append").option("path", out_dir),
                   trigger, checkpoint_dir, "dedup_events")
 
 
@@ -218,7 +236,7 @@ def start_sessions(stream: DataFrame, log_dir: str, checkpoint_dir: str, trigger
         if compact_every and (batch_id + 1) % compact_every == 0:
             log.compact(["user_id", "slot"], SLOT_SCHEMA, batch_id)
 
-    return _start(slots.writeStream.outputMode("update").foreachBatch(merge), trigger, checkpoint_dir, "session_slots")
+    return _start(stream.sparkSession, slots.writeStream.outputMode("update").foreachBatch(merge), trigger, checkpoint_dir, "session_slots")
 
 
 def read_sessions(spark: SparkSession, log_dir: str, gap_seconds: int = 1800) -> DataFrame:

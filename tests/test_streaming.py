@@ -61,6 +61,17 @@ def test_stream_daily_metrics_equal_batch(spark, tmp_path):
     assert got == canon(ev.daily_metrics(batch_of_all(spark), exact=True).collect())
 
 
+def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, tmp_path):
+    before = spark.conf.get(se.STATE_PROVIDER_KEY, None)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    land(spark, BATCH1, RAW, landing, "b1")
+    query = se.start_approx_daily_users(se.read_event_stream(spark, landing), f"{work}/t", f"{work}/c", DRAIN)
+    assert spark.conf.get(se.STATE_PROVIDER_KEY, None) == before
+    drain(query)
+    operators = query.recentProgress[0]["stateOperators"]
+    assert operators and all(any(name.startswith("rocksdb") for name in o["customMetrics"]) for o in operators)
+
+
 def test_stream_sessions_merge_late_events(spark, tmp_path):
     work = run_twice(spark, tmp_path, lambda s, w: se.start_sessions(s, f"{w}/slots", f"{w}/c", DRAIN, compact_every=1))
     got = canon(se.read_sessions(spark, f"{work}/slots").collect())
