@@ -22,8 +22,6 @@ from lodestar.llm.storage import stored
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of an entity that may reveal it.
 NEAR_WORDS = 8
-#: Documents in which a term must stand beside an entity before it counts as evidence.
-SUPPORT = 3
 GENERALISE, REMOVE = 0.8, 0.95
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -106,9 +104,9 @@ def revealing_terms(mentioned: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``mentioned(row, entity, term)`` has the terms beside entities; ``texts(text)``
     the whole corpus, which tells how common each term is. Both are counted by
-    document.
+    document; one document with both is evidence enough, as most entities occur once.
     """
-    pairs = mentioned.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
+    pairs = mentioned.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
     own = mentioned.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
     pairs = stored(pairs.join(own, "entity"), "personal_data")
     if pairs.isEmpty():

@@ -205,6 +205,13 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert "kestrel" not in clean[9] and "[email]" in clean[9] and clean[20] == texts[19] and clean[1] is None
 
 
+def test_personal_data_of_a_single_document(spark):
+    # Made-up personal data.
+    texts = ["the writer zanderby wrote from z@nest.example today"] + ["the writer wrote from home today"] * 40
+    found = {r.doc_id: r.spans for r in personal_spans(docs(spark, texts)).collect()}
+    assert found.pop(1) == "email:31:45,removed:11:19" and set(found.values()) == {""}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, folder):
     load = lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, f"{name}.parquet"))
