@@ -1,8 +1,8 @@
-"""Personal data in texts, and the words around it that give it away.
+"""Personal data in texts, and the words of the same texts that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers: the
-protected entities. Blanking them out is not enough if the words beside them
-still tell which one it was. How strongly a term reveals an entity is the
+protected entities. Blanking them out is not enough if other words of the
+document still tell which one it was. How strongly a term reveals an entity is the
 pointwise mutual information of the two over the corpus, as a share of the
 entity's own information content: 1 means that whoever reads the term knows the
 entity. Terms above a threshold are generalised, those near 1 removed.
@@ -11,6 +11,7 @@ entity. Terms above a threshold are generalised, those near 1 removed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.storage import stored
+from lodestar.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that may reveal it.
-NEAR_WORDS = 8
 GENERALISE, REMOVE = 0.8, 0.95
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -33,7 +33,7 @@ _TERM = re.compile(r"[^\W\d_]+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _FOUND = (
     "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, "
-    "mentions array<struct<entity: string, term: string, start: int, end: int>>"
+    "entities array<string>, text string"
 )
 
 
@@ -72,52 +72,86 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def mentions(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """The terms beside each entity: up to ``NEAR_WORDS`` on either side, none inside an entity."""
-    out = []
-    for kind, start, end in found:
-        low, high = max(0, start - 40 * NEAR_WORDS), end + 40 * NEAR_WORDS
-        before = [m for m in _TERM.finditer(text, low, start) if m.start() > low or low == 0][-NEAR_WORDS:]
-        after = [m for m in _TERM.finditer(text, end, high) if m.end() < high][:NEAR_WORDS]
-        for m in before + after:
-            if not any(a < m.end() and m.start() < b for _, a, b in found):
-                out.append({"entity": f"{kind} {text[start:end].lower()}", "term": m[0].lower(), "start": m.start(), "end": m.end()})
-    return out
+def terms_of(text: str | None) -> set[str]:
+    """The distinct words of a text in lower case."""
+    return {word.lower() for word in set(_TERM.findall(text or ""))}
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct({"entity": pa.string(), "term": pa.string(), "start": pa.int32(), "end": pa.int32()}))
     for batch in batches:
-        texts = [t or "" for t in batch.column("text").to_pylist()]
-        found = [entities(t) for t in texts]
-        counts = {f"n_{k}": pa.array([sum(x[0] == k for x in own) for own in found], pa.int64()) for k in KINDS}
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"),
-            **counts,
-            "base": pa.array([",".join(f"{k}:{a}:{b}" for k, a, b in own) for own in found], pa.string()),
-            "mentions": pa.array([mentions(t, own) for t, own in zip(texts, found, strict=True)], kind),
-        })
-
-
-def revealing_terms(mentioned: DataFrame, texts: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the terms that reveal an entity to at least ``GENERALISE``.
-
-    ``mentioned(row, entity, term)`` has the terms beside entities; ``texts(text)``
-    the whole corpus, which tells how common each term is. Both are counted by
-    document; one document with both is evidence enough, as most entities occur once.
+        for part in slices(batch, "text"):
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            found = [entities(t) for t in texts]
+            counts = {f"n_{k}": pa.array([sum(x[0] == k for x in own) for own in found], pa.int64()) for k in KINDS}
+            named = [sorted({f"{k} {t[a:b].lower()}" for k, a, b in own}) for t, own in zip(texts, found, strict=True)]
+            yield pa.record_batch({
+                "doc_id": part.column("doc_id"),
+                **counts,
+                "base": pa.array([",".join(f"{k}:{a}:{b}" for k, a, b in own) for own in found], pa.string()),
+                "entities": pa.array(named, pa.list_(pa.string())),
+                "text": pa.array([t if own else None for t, own in zip(texts, found, strict=True)], pa.string()),
+            })
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = Counter()
+        for part in slices(batch, "text"):
+            for text in part.column("text").to_pylist():
+                counts.update(terms_of(text))
+        yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            terms = [list(terms_of(text)) for text in part.column("text").to_pylist()]
+            rows = part.column("row").take(pa.array([i for i, own in enumerate(terms) for _ in own], pa.int64()))
+            yield pa.record_batch({"row": rows, "term": pa.array([t for own in terms for t in own], pa.string())})
+
+
+def revealing_terms(held: DataFrame, texts: DataFrame, total: int) -> DataFrame:
+    """``row``, ``term`` and ``disclosure`` for the terms that reveal an entity of their document to at least ``GENERALISE``.
+
+    ``held(row, entities, text)`` has the documents with entities; ``texts(text)``
+    the whole corpus of ``total`` documents, which tells how common each term is.
+    All is counted by document, wherever in it the term stands; one document
+    with both is evidence enough, as most entities occur once. Entities that
+    occur in the same documents are revealed by the same terms and count as one.
     """
-    pairs = mentioned.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    own = mentioned.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = stored(pairs.join(own, "entity"), "personal_data")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    common = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
-    total = F.lit(texts.count())
-    shared = F.log2(F.col("together") * total / (F.col("entity_docs") * F.greatest("term_docs", "together")))
-    content = F.log2(total / F.col("entity_docs"))
-    told = pairs.join(common, "term").where(content > 0).select("entity", "term", (shared / content).alias("disclosure"))
-    return told.where(F.col("disclosure") >= GENERALISE)
+    named = held.select("row", F.explode("entities").alias("entity"))
+    marks = (F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("b"))
+    places = stored(named.groupBy("entity").agg(F.count("*").alias("entity_docs"), *marks), "personal_data")
+    groups = named.join(places, "entity").select("row", "entity_docs", "a", "b").distinct().where(F.col("entity_docs") < total)
+    common = texts.mapInArrow(_count_terms, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
+    terms = held.select("row", "text").mapInArrow(_list_terms, "row bigint, term string")
+    content = F.log2(F.lit(total) / F.col("entity_docs"))
+    disclosure = lambda together: F.log2(together * F.lit(total) / (F.col("entity_docs") * F.col("term_docs"))) / content
+    # A term shares at most all documents of the rarer of the two: what is too common even then needs no counting.
+    pairs = terms.join(stored(common, "personal_data"), "term").join(groups, "row")
+    pairs = stored(pairs.where(disclosure(F.least("entity_docs", "term_docs")) >= GENERALISE), "personal_data")
+    group = ["entity_docs", "a", "b", "term"]
+    told = pairs.groupBy(*group, "term_docs").agg(F.count("*").alias("together"))
+    told = told.select(*group, disclosure(F.col("together")).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    return pairs.join(stored(told, "personal_data"), group).groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _term_spans(text: str, base: str, terms: dict[str, str]) -> str:
+    """The spans of the entities and of every occurrence of ``terms`` (term to kind) outside them."""
+    taken = sorted((int(a), int(b)) for _, a, b in (x.split(":") for x in base.split(",")))
+    found, at, behind = [], 0, 0
+    for m in _TERM.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            behind = max(behind, taken[at][1])
+            at += 1
+        if behind <= m.start() and (kind := terms.get(m[0].lower())):
+            found.append((kind, *m.span()))
+    return ",".join([base, *(f"{kind}:{a}:{b}" for kind, a, b in sorted(found))])
+
+
+def _with_terms(texts: pa.Array, bases: pa.Array, terms: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), bases.to_pylist(), terms.to_pylist(), strict=True)
+    return pa.array([_term_spans(t, b, {x["term"]: x["kind"] for x in own}) if own else b for t, b, own in rows], pa.string())
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -126,21 +160,22 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``,
     ``n_card``, ``n_phone``, ``base`` (the spans of the entities as
     ``kind:start:end``, joined by commas, in code points) and ``spans``, which
-    adds spans of the kinds ``general`` and ``removed``. A null text is empty.
-    Rows that repeat a ``doc_id`` are separate documents.
+    adds spans of the kinds ``general`` and ``removed`` for every occurrence of
+    a revealing term in the document. A null text is empty. Rows that repeat a
+    ``doc_id`` are separate documents.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = texts.mapInArrow(_find, _FOUND).withColumn("row", F.monotonically_increasing_id())
     found = stored(found, "personal_data")
-    beside = found.select("row", F.inline("mentions"))
-    told = revealing_terms(beside.select("row", "entity", "term"), texts.select("text"))
-    added = beside.join(told, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    counts = (*(f"n_{k}" for k in KINDS), "base")
+    held = found.where("text is not null")
+    if held.isEmpty():
+        return found.select("doc_id", *counts, F.col("base").alias("spans"))
+    told = revealing_terms(held.select("row", "entities", "text"), texts.select("text"), found.count())
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("general")
-    added = added.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("more"))
-    text = F.array_join(F.transform("more", lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
-    rows = found.join(added.select("row", text.alias("more")), "row", "left")
-    spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), "more")
-    return rows.select("doc_id", *(f"n_{k}" for k in KINDS), "base", spans.alias("spans"))
+    told = told.groupBy("row").agg(F.collect_list(F.struct("term", kind.alias("kind"))).alias("terms"))
+    spans = F.arrow_udf(_with_terms, "string")("text", "base", "terms")
+    return found.join(told, "row", "left").select("doc_id", *counts, spans.alias("spans"))
 
 
 def sanitised(text: str | Column, spans: str | Column) -> Column:

@@ -212,6 +212,15 @@ def test_personal_data_of_a_single_document(spark):
     assert found.pop(1) == "email:31:45,removed:11:19" and set(found.values()) == {""}
 
 
+def test_terms_that_reveal_an_entity_from_afar(spark):
+    # Made-up personal data.
+    filler = "the writer wrote from home today " * 100
+    texts = [f"Zanderby {filler} z@nest.example, {filler} zanderby", f"zanderby {filler} z@nest.example +1 (555) 010-9999"] + [filler] * 40
+    spans = personal_spans(docs(spark, texts)).select("doc_id", "spans")
+    clean = {r.doc_id: r.t.lower() for r in docs(spark, texts).join(spans, "doc_id").select("doc_id", sanitised("text", "spans").alias("t")).collect()}
+    assert clean[1] == f" {filler} [email], {filler} " and clean[2] == f" {filler} [email] [phone]" and clean[3] == filler
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, folder):
     load = lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, f"{name}.parquet"))
