@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.words import slices
 
 PROFILE = 400
-#: Documents that profiles are learnt from, about; more add nothing to such short profiles.
+#: Documents of each language that its profile is learnt from, about; more add nothing to such short profiles.
 SAMPLE_DOCS = 10_000
 UNKNOWN = "und"
 
@@ -66,11 +66,18 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     """The profile of each language in ``labelled(doc_id, text, lang)``; rows without ``lang`` are left out.
 
-    About ``SAMPLE_DOCS`` documents are read, picked by a hash of ``doc_id``.
+    All documents of a language are read up to ``SAMPLE_DOCS``, and about so many
+    of a more frequent one, picked by a hash of ``doc_id``, so that rare languages
+    are learnt however large the table is.
     """
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = SAMPLE_DOCS / max(known.count(), 1)
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("text", "lang")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("docs"))
+    frequent = {r.lang: r.docs for r in sizes.where(F.col("docs") > SAMPLE_DOCS).collect()}
+    share = F.lit(1.0)
+    for lang, size in frequent.items():
+        share = F.when(F.col("lang") == lang, SAMPLE_DOCS / size).otherwise(share)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    picked = known.where(place < share * (1 << 40)).select("text", "lang")
     counts = picked.mapInArrow(_learn, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= PROFILE).orderBy("lang", "rank").select("lang", "gram").toPandas()

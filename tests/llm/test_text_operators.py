@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
+from lodestar.llm import languages, packing
 from lodestar.llm import near_duplicates as near
-from lodestar.llm import packing
 from lodestar.llm.chat import conversation_digests, escaped, formatted_conversations, turns_of, unescaped
 from lodestar.llm.components import connected_components
 from lodestar.llm.exact_copies import exact_copy_groups, without_exact_copies
@@ -221,6 +221,13 @@ def test_terms_that_reveal_an_entity_from_afar(spark):
     assert clean[1] == f" {filler} [email], {filler} " and clean[2] == f" {filler} [email] [phone]" and clean[3] == filler
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_DOCS", 20)
+    texts = spark.range(5_000).selectExpr("id as doc_id", "if(id = 77, 'zzz yyy', 'aaa bbb') as text", "if(id = 77, 'rare', 'common') as lang")
+    profiles = language_profiles(texts)
+    assert set(profiles) == {"common", "rare"} and len(profiles["rare"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_held_out_languages_and_quality(spark, folder):
     load = lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, f"{name}.parquet"))
