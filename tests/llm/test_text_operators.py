@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
@@ -24,6 +25,7 @@ from lodestar.llm.mixing import BLOCK_WORDS, Mix, mixed_documents, permuted, sou
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.personal_data import personal_spans, sanitised
 from lodestar.llm.quality import learn_quality, quality_score
+from lodestar.llm.simhash import similar_fingerprints
 from lodestar.llm.token_counts import PIECES_FILE, UnigramCounter, counted_documents, ranked_pieces
 
 DOCS = "doc_id bigint, text string, source string, hash string, kept boolean, row int, size int"
@@ -86,6 +88,34 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 230)]}
 
 
+def majority(text, size):
+    """The fingerprint of a text, bit by bit."""
+    words = (text or "").encode().lower().split()
+    runs = [b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)] or [b" ".join(words)][: len(words)]
+    hashes = [xxhash.xxh64_intdigest(run, 42) for run in runs]
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
+
+@pytest.mark.parametrize("crowded", [2, 4096])
+def test_fingerprints_match_all_pairs(spark, crowded):
+    texts = ODD + family(9, 80, 300)
+    prints = {i: majority(t, 3) for i, t in enumerate(texts, 1)}
+    group = {i: i for i in prints}
+    for a, b in itertools.combinations(prints, 2):
+        if (prints[a] ^ prints[b]).bit_count() <= 3:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    assert 20 < len(set(group.values())) < len(texts) - 10
+    found = similar_fingerprints(docs(spark, texts), 3, crowded).collect()
+    assert {(r.doc_id, r.fingerprint, r.component_id) for r in found} == {(i, f"{p:016x}", group[i]) for i, p in prints.items()}
+
+
+def test_fingerprints_of_rows_with_repeated_or_missing_ids(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (7, "a b c d"), (7, "other words in a row"), (5, "A B C D"), (9, "other words in a row")]
+    found = similar_fingerprints(spark.createDataFrame(rows, "doc_id int, text string")).select("doc_id", "component_id")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, None), (None, None), (7, 5), (7, 7), (5, 5), (9, 7)], key=str)
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_copies_survive_hash_collisions(spark, keep):
     texts = ODD + ["copy"] * 9 + ["cope", "c", None]
@@ -248,7 +278,7 @@ def test_empty_tables(spark):
     model = learn_quality(none.selectExpr("doc_id", "text", "kept as good"))
     for frame in (
         near.near_duplicate_groups(none), exact_copy_groups(none), packing.packed_documents(none), Mix(none).taken(), mixed_documents(none),
-        counted_documents(none), personal_spans(none), none.select(quality_score("text", model)),
+        counted_documents(none), personal_spans(none), similar_fingerprints(none), none.select(quality_score("text", model)),
         none.select(language_of("text", language_profiles(none.selectExpr("doc_id", "text", "source as lang")))),
         conversation_digests(formatted_conversations(turns)), nearest_neighbours(vectors, vectors),
     ):
