@@ -13,6 +13,7 @@ from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.packing import packed_documents
 from lodestar.llm.personal_data import personal_spans
 from lodestar.llm.quality import QualityModel, learn_quality, quality_score
+from lodestar.llm.ranked_search import best_documents
 from lodestar.llm.simhash import similar_fingerprints
 from lodestar.llm.token_counts import counted_documents
 from lodestar.sources.tables import load_table
@@ -90,3 +91,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints of three-word shingles differ in at most three bits."""
     return similar_fingerprints(load_table(spark, tables_dir, "documents"), shingle_words=3)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return best_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"), k=50)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,6 +27,7 @@ from lodestar.llm.mixing import BLOCK_WORDS, Mix, mixed_documents, permuted, sou
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.personal_data import personal_spans, sanitised
 from lodestar.llm.quality import learn_quality, quality_score
+from lodestar.llm.ranked_search import best_documents, shared_sets
 from lodestar.llm.simhash import similar_fingerprints
 from lodestar.llm.token_counts import PIECES_FILE, UnigramCounter, counted_documents, ranked_pieces
 
@@ -88,6 +91,47 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 230)]}
 
 
+def plainly_ranked(texts, items, k):
+    """Every item against every document, one at a time."""
+    terms = {i: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t in texts.items()}
+    filled = {i: Counter(t) for i, t in terms.items() if t}
+    n_docs, length = len(filled), sum(map(len, terms.values()))
+    holding = Counter(term for counts in filled.values() for term in counts)
+    weight = lambda term: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding[term] + 1)))
+    out = set()
+    for item, text in items.items():
+        asked = set(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+        scores = []
+        for i, counts in filled.items():
+            m = 50 + 50 * len(terms[i]) * n_docs // length
+            score = sum(weight(t) * (1_000_000_000 * counts[t] // (1000 * counts[t] + 20 * m)) for t in asked & set(counts))
+            scores += [(-score, i)] * (score > 0)
+        out |= {(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)}
+    return out
+
+
+@pytest.mark.parametrize("block_terms", [50, 1 << 16])
+def test_ranked_search_matches_plain_scoring(spark, block_terms):
+    texts = dict(enumerate([*ODD, *family(11, 60, 80), *family(11, 60, 80)[:9], "Élan-élan ÉLAN x_1 x1;X1", "a.b.c " * 9], 1))
+    words = " ".join(family(11)).split()
+    items = {i: " ".join(words[7 * i : 7 * i + 30]) for i in range(30)} | {90: None, 91: " .,", 92: "absent", 93: "élan One X1", 94: texts[20]}
+    frame = spark.createDataFrame([(i, t, 1) for i, t in items.items()], "item_id int, text string, doc_id int")
+    found = best_documents(docs(spark, texts.values()), frame, 7, block_terms)
+    assert {tuple(r) for r in found.collect()} == plainly_ranked(texts, items, 7)
+
+
+def test_shared_sets_add_up_to_their_queries():
+    rnd = random.Random(2)
+    queries = [sorted(rnd.sample(range(40), rnd.randrange(1, 20))) for _ in range(50)] + [[1, 2, 3, 4]] * 3
+    rounds, left = shared_sets(queries, 40)
+    parts = {x: [x] for x in range(40)}
+    for pair in itertools.chain(*rounds):
+        parts[len(parts)] = parts[pair[0]] + parts[pair[1]]
+    assert [sorted(x for node in query for x in parts[node]) for query in left] == queries
+    assert sum(map(len, left)) + sum(map(len, rounds)) < 0.75 * sum(map(len, queries))
+    assert left[-1] == left[-2] and len(left[-1]) == 1
+
+
 def majority(text, size):
     """The fingerprint of a text, bit by bit."""
     words = (text or "").encode().lower().split()
@@ -278,7 +322,7 @@ def test_empty_tables(spark):
     model = learn_quality(none.selectExpr("doc_id", "text", "kept as good"))
     for frame in (
         near.near_duplicate_groups(none), exact_copy_groups(none), packing.packed_documents(none), Mix(none).taken(), mixed_documents(none),
-        counted_documents(none), personal_spans(none), similar_fingerprints(none), none.select(quality_score("text", model)),
+        counted_documents(none), personal_spans(none), similar_fingerprints(none), best_documents(none, none.selectExpr("doc_id as item_id", "text")), none.select(quality_score("text", model)),
         none.select(language_of("text", language_profiles(none.selectExpr("doc_id", "text", "source as lang")))),
         conversation_digests(formatted_conversations(turns)), nearest_neighbours(vectors, vectors),
     ):
