@@ -26,6 +26,7 @@ from lodestar.llm.languages import language_of, language_profiles
 from lodestar.llm.mixing import BLOCK_WORDS, Mix, mixed_documents, permuted, source_targets
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.personal_data import personal_spans, sanitised
+from lodestar.llm.prefix_trie import numbered_turns, prefix_trie
 from lodestar.llm.quality import learn_quality, quality_score
 from lodestar.llm.ranked_search import best_documents, shared_sets
 from lodestar.llm.simhash import similar_fingerprints
@@ -239,6 +240,24 @@ def test_conversations_read_back(spark):
     assert turns_of(b"") == []
 
 
+def test_prefix_trie_of_odd_conversations(spark):
+    # Made-up turns: a long conversation, a copy of its start, repeated rows, nulls, and text that moves between role and text.
+    long = [(1, t, "user", f"w{t % 5}") for t in range(70)]
+    rows = [*long, *((2, *r[1:]) for r in long[:33]), (2, 32, "user", "w2"), (3, None, None, None), (3, 0, "user", "w0"), (4, 5, "", ""), (4, 6, "use", "rw0"), (None, 1, "user", "x")]
+    turns = numbered_turns(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    assert {(r.conv_id, r.n) for r in turns.groupBy("conv_id").agg(F.max("place").alias("n")).collect()} == {(1, 70), (2, 34), (3, 2), (4, 2)}
+    trie = {(r.conv_id, r.depth): r[2:] for r in prefix_trie(turns, spark.createDataFrame([(0,), (3,)], "conv_id int")).collect()}
+    ends = lambda text="": hashlib.sha256(text.encode()).hexdigest()
+    assert trie.pop((0, 0)) == (None, 5, 2, 4, 33 * 2, ends("0"))
+    assert trie.pop((3, 1)) == (0, 2, 2, 2, 0, ends()) and trie.pop((3, 2)) == (3, 1, 0, 1, 0, ends("3")) and trie.pop((4, 2)) == (3, 1, 0, 1, 0, ends("4"))
+    assert trie.pop((2, 34)) == (1, 1, 0, 1, 0, ends("2"))
+    for depth in range(1, 71):
+        shared = depth <= 33
+        wanted = (1 if depth > 1 else 0, 1 + shared, 1 + (depth == 33) - (depth == 70), 1 + shared, 2 * max(34 - depth, 0), ends("1" if depth == 70 else ""))
+        assert trie.pop((1, depth)) == wanted
+    assert not trie
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=8).round(2).tolist()) for i in range(300)] + [(300 + i, [1.0] * 8) for i in range(20)]
@@ -324,6 +343,6 @@ def test_empty_tables(spark):
         near.near_duplicate_groups(none), exact_copy_groups(none), packing.packed_documents(none), Mix(none).taken(), mixed_documents(none),
         counted_documents(none), personal_spans(none), similar_fingerprints(none), best_documents(none, none.selectExpr("doc_id as item_id", "text")), none.select(quality_score("text", model)),
         none.select(language_of("text", language_profiles(none.selectExpr("doc_id", "text", "source as lang")))),
-        conversation_digests(formatted_conversations(turns)), nearest_neighbours(vectors, vectors),
+        conversation_digests(formatted_conversations(turns)), prefix_trie(numbered_turns(turns)), nearest_neighbours(vectors, vectors),
     ):
         assert frame.count() == 0
