@@ -12,8 +12,8 @@ from lodestar.operators.joins import hot_keys
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
 from lodestar.session import new_work_dir, path_exists
+from lodestar.sources.buckets import BucketedTable
 from lodestar.sources.tables import load_table
-from lodestar.sources.versioned import VersionedTable
 
 FRESHNESS_AS_OF = "2025-05-10 00:00:00"
 SINCE_MARK = "2025-03-01"
@@ -153,46 +153,43 @@ def incremental_fact_run(
     spark: SparkSession,
     staged_orders: DataFrame,
     items: DataFrame,
-    table: VersionedTable,
+    table: BucketedTable,
     run_id: str | None = None,
     full_refresh: bool = False,
 ) -> DataFrame | None:
     """One run of the incremental order fact; returns the delta keys set aside (None on a full build).
 
     The first run (or ``full_refresh``) writes the fact in full. Later runs
-    merge the source fact rows dated on or after the target's mark. The next
-    state goes to a new table version, so a stopped run leaves the target as
+    merge the source fact rows dated on or after the target's mark, and write
+    only the buckets of orders that changed. A stopped run leaves the target as
     it was, and a repeated ``run_id`` is skipped unless it asks for a refresh. Keys set aside because they
     repeat within the delta are stored per run under ``_set_aside``.
     """
     if full_refresh or not table.exists():
-        table.write(rt.fct_orders(staged_orders, items), run_id=run_id, again=full_refresh)
+        table.write(rt.fct_orders(staged_orders, items), run_id=run_id)
         return None
     aside_dir = f"{table.root}/_set_aside/run={run_id or 'latest'}"
     if run_id is not None and table.run_done(run_id):
         return spark.read.parquet(aside_dir) if path_exists(spark, aside_dir) else None
-    target = table.read()
-    delta = inc.fact_since_mark(target, staged_orders, items)
-    next_state, set_aside = inc.merge_by_key(target, delta, "order_id")
-    set_aside.write.mode("overwrite").parquet(aside_dir)
-    table.write(next_state.select(*rt.FACT_COLUMNS), run_id=run_id)
+    delta = inc.fact_since_mark(table.read(), staged_orders, items)
+    inc.merge_delta(table, delta, run_id, lambda repeated: repeated.write.mode("overwrite").parquet(aside_dir))
     return spark.read.parquet(aside_dir)
 
 
 # ------------------------------------------------------------ customer history
 
 
-def update_history(spark: SparkSession, extracts: DataFrame, table: VersionedTable, skipped_dir: str | None = None) -> list[str]:
+def update_history(spark: SparkSession, extracts: DataFrame, table: BucketedTable, skipped_dir: str | None = None) -> list[str]:
     """Bring a stored type 2 history up to date with every extract run in ``extracts``.
 
-    An empty table is built in one pass over all runs. Otherwise each run not
-    yet applied is merged in time order, one new table version per run; the
-    run time is the run id, so a run already applied is never merged twice.
-    A run older than the newest one applied can't be merged at the end of the
-    history: the table is then built anew, for which ``extracts`` must hold all
-    runs applied before.
+    An empty table is built in one pass over all runs. Otherwise only the
+    customers of runs not yet applied get their versions derived anew, from all
+    their rows, and only buckets of customers whose versions changed are
+    written; so a run may arrive late. If ``extracts`` lacks runs applied
+    before, the new ones are merged at the end of the history, one by one, and
+    a late run is an error. The run time is the run id, so no run counts twice.
     Keys skipped for conflicting rows are written per run under ``skipped_dir``.
-    Returns the run times merged incrementally.
+    Returns the run times applied to an existing table.
     """
     runs = [r[0] for r in extracts.select(hist.RUN_COL).distinct().orderBy(hist.RUN_COL).collect()]
     run_ids = {t: t.strftime("%Y%m%dT%H%M%S%f") for t in runs}
@@ -203,17 +200,19 @@ def update_history(spark: SparkSession, extracts: DataFrame, table: VersionedTab
         return []
     applied = table.runs()
     pending = [t for t in runs if run_ids[t] not in applied]
-    if pending and applied and run_ids[pending[0]] < max(applied):
-        if lacking := set(applied) - set(run_ids.values()):
-            raise ValueError(f"a late extract needs all runs to rebuild the history; missing: {sorted(lacking)}")
-        table.write(hist.build_history(extracts), run_id=list(run_ids.values()))
-        return [run_ids[t] for t in pending]
-    merged = []
-    for t in pending:
-        run_rows = extracts.where(F.col(hist.RUN_COL) == F.lit(t)).drop(hist.RUN_COL)
-        table.write(hist.merge_run(table.read(), run_rows, F.lit(t).cast("timestamp")), run_id=run_ids[t])
-        merged.append(run_ids[t])
-    return merged
+    if not pending:
+        return []
+    if lacking := set(applied) - set(run_ids.values()):
+        if run_ids[pending[0]] < max(applied):
+            raise ValueError(f"a late extract needs all runs of its customers; missing: {sorted(lacking)}")
+        for t in pending:
+            run_rows = extracts.where(F.col(hist.RUN_COL) == F.lit(t)).drop(hist.RUN_COL)
+            own = table.read().join(run_rows.select(hist.KEY), hist.KEY, "left_semi")
+            table.upsert(hist.merge_run(own, run_rows, F.lit(t).cast("timestamp")), run_id=run_ids[t])
+    else:
+        named = extracts.where(F.col(hist.RUN_COL).isin(pending)).select(hist.KEY).distinct()
+        table.upsert(hist.build_history(extracts.join(named, hist.KEY, "left_semi")), run_id=[run_ids[t] for t in pending])
+    return [run_ids[t] for t in pending]
 
 
 def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +223,7 @@ def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = new_work_dir(spark, "customer_snapshot")
     extracts = _t(spark, tables_dir, "customer_extracts")
-    table = VersionedTable(spark, f"{root}/history")
+    table = BucketedTable(spark, f"{root}/history", hist.KEY)
     latest = extracts.agg(F.max(hist.RUN_COL)).scalar()
     update_history(spark, extracts.where(F.col(hist.RUN_COL) < latest), table)
     update_history(spark, extracts, table, skipped_dir=f"{root}/skipped_keys")
@@ -431,7 +430,7 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fct_orders_set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order keys that each incremental run of the order fact sets aside: one run per delivery of the order feed."""
     feed, items = _t(spark, tables_dir, "order_feed"), _t(spark, tables_dir, "raw_order_items")
-    table = VersionedTable(spark, f"{new_work_dir(spark, 'fct_orders_set_aside')}/fct_orders")
+    table = BucketedTable(spark, f"{new_work_dir(spark, 'fct_orders_set_aside')}/fct_orders", "order_id")
     found = spark.createDataFrame([], "run_at timestamp, order_id bigint, delta_rows bigint")
     for (run_at,) in feed.select("delivered_at").distinct().orderBy("delivered_at").collect():
         orders = rt.stg_orders(feed.where(F.col("delivered_at") <= F.lit(run_at)))

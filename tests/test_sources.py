@@ -15,6 +15,7 @@ from lodestar.plans.events import run_event_job
 from lodestar.sources.events_jsonl import read_raw_events
 from lodestar.sources.metrics_store import load_metrics, metrics_json_lines
 from lodestar.sources.seeds import load_seed_csv, store_seed
+from lodestar.sources.buckets import BucketedTable
 from lodestar.sources.versioned import VersionedTable
 
 # A made-up log: a repeated delivery, an offset that moves the UTC date, an anonymous user and a time that is none.
@@ -125,3 +126,31 @@ def test_stored_lines_must_be_objects(spark, tmp_path):
         file.write_text(line + "\n")
         with pytest.raises((PySparkException, Py4JJavaError)):
             load_metrics(spark, str(file)).collect()
+
+
+def test_a_small_delta_leaves_most_buckets_alone(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", "id", buckets=64)
+    table.write(spark.range(1000).selectExpr("id", "'old' as v"), run_id="first")
+    before = table.folders()
+    new = spark.createDataFrame([(i, "new") for i in range(0, 40, 10)] + [(7, "old"), (5000, "new"), (5000, "again"), (None, "new")], "id bigint, v string")
+    assert table.upsert(new, "second") == {"inserted": 2, "replaced": 5}
+    after = table.folders()
+    assert 0 < sum(after[b] != before.get(b) for b in after) <= 6
+    assert table.read().where("v <> 'old'").count() == 7 and table.read().count() == 1003
+    # The same rows again change nothing, and write nothing.
+    assert table.upsert(new, "third") == {"inserted": 0, "replaced": 7} and table.folders() == after
+    assert list(table.runs()) == ["first", "second", "third"]
+
+
+def test_a_stopped_upsert_changes_nothing(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", "id")
+    table.write(spark.range(10), run_id="a")
+    table.upsert(spark.range(10, 20), "b")
+    newest = sorted(os.listdir(f"{scratch}/t/versions"))[-1]
+    # Made up for the test: the version file of the last run breaks off.
+    with open(f"{scratch}/t/versions/{newest}", "r+") as file:
+        file.truncate(30)
+    os.remove(f"{scratch}/t/versions/.{newest}.crc")
+    assert list(table.runs()) == ["a"] and table.read().count() == 10
+    table.upsert(spark.range(10, 20), "b")
+    assert list(table.runs()) == ["a", "b"] and table.read().count() == 20

@@ -22,7 +22,7 @@ from lodestar.plans.warehouse import (
     stg_customers,
     update_history,
 )
-from lodestar.sources.versioned import VersionedTable
+from lodestar.sources.buckets import BucketedTable
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"
 ITEMS = "order_id bigint, product_id bigint, quantity bigint, price decimal(18,2)"
@@ -78,7 +78,7 @@ def test_order_dates_parse_strictly(spark):
 def test_incremental_cases(spark, tmp_path):
     items = spark.createDataFrame([(i, 1, 1, Decimal("1.00")) for i in (1, 2, 3, 4, 5)], ITEMS)
     first = spark.createDataFrame([(1, 10, "2024-03-01", "NEW", T), (2, 10, "2024-03-05", "NEW", T)], ORDERS)
-    table = VersionedTable(spark, str(tmp_path / "fct"))
+    table = BucketedTable(spark, str(tmp_path / "fct"), "order_id")
     assert incremental_fact_run(spark, rt.stg_orders(first), items, table, run_id="r1") is None
     second = spark.createDataFrame([
         (1, 10, "2024-03-01", "SHIPPED", T),   # before the mark: missed
@@ -241,7 +241,7 @@ def test_stored_history_catches_up_run_by_run(spark, tmp_path):
             (1, "A", "L", "a", "Y", "S", "d", t2), (2, "B", "L", "b", "X", "S", "d", t2),
             (1, "A", "L", "a", "Y", "S", "d", t3), (3, "C", "L", "c", "Z", "S", "d", t3)]
     extracts = _extract(spark, rows)
-    table = VersionedTable(spark, str(tmp_path / "history"))
+    table = BucketedTable(spark, str(tmp_path / "history"), "customer_id")
     assert update_history(spark, extracts.where(F.col("extracted_at") < F.lit(t2)), table) == []
     merged = update_history(spark, extracts, table)
     assert len(merged) == 2
@@ -252,7 +252,7 @@ def test_stored_history_catches_up_run_by_run(spark, tmp_path):
 def test_the_first_run_can_be_repeated_and_refreshed(spark, scratch):
     orders = rt.stg_orders(spark.createDataFrame([(1, 5, "2025-01-02", "NEW", None)], "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"))
     lines = lambda n: spark.createDataFrame([(1, 9, n, Decimal("2.00"))], "order_id bigint, product_id bigint, quantity bigint, price decimal(18,2)")
-    table = VersionedTable(spark, f"{scratch}/fact")
+    table = BucketedTable(spark, f"{scratch}/fact", "order_id")
     for _ in range(2):
         assert incremental_fact_run(spark, orders, lines(1), table, run_id="r1") is None
     assert len(table.committed_versions()) == 1
@@ -264,7 +264,7 @@ def test_a_late_extract_rebuilds_the_history(spark, scratch):
     when = lambda day: dt.datetime(2025, 1, day)
     rows = [(1, "A", "B", "a@x.example", city, "NY", "2024-01-01", when(day)) for city, day in (("Ada", 6), ("Bree", 13), ("Cole", 20))]
     extracts = spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string, email string, city string, state string, signup_date string, extracted_at timestamp")
-    table = VersionedTable(spark, f"{scratch}/history")
+    table = BucketedTable(spark, f"{scratch}/history", "customer_id")
     update_history(spark, extracts.where("city <> 'Bree'"), table)
     update_history(spark, extracts, table)
     update_history(spark, extracts, table)
