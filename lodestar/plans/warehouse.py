@@ -11,9 +11,10 @@ from lodestar.operators.baskets import baskets, bought_together
 from lodestar.operators.joins import hot_keys
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
-from lodestar.session import new_work_dir, path_exists
+from lodestar.session import checkpoint_root, new_work_dir, path_exists
 from lodestar.sources.buckets import BucketedTable
 from lodestar.sources.tables import load_table
+from lodestar.sources.versioned import VersionedTable
 
 FRESHNESS_AS_OF = "2025-05-10 00:00:00"
 SINCE_MARK = "2025-03-01"
@@ -38,10 +39,13 @@ def _dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _as_table(df: DataFrame, name: str) -> DataFrame:
-    """Rebuild ``name`` in full in a fresh folder and make it known by that name."""
-    path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return _as_view(df.sparkSession.read.schema(df.schema).parquet(path), name)
+    """Rebuild the table ``name`` in the shared warehouse folder and make it known by that name.
+
+    Each run puts a new version in place of the last; a stopped one changes nothing.
+    """
+    spark = df.sparkSession
+    table = VersionedTable(spark, f"{checkpoint_root(spark)}/lodestar/warehouse/{name}")
+    return _as_view(table.read(table.write(df)), name)
 
 
 def _as_view(df: DataFrame, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.json_text import sole_object
 from lodestar.session import copy_file, list_dir
 
 STORED_METRICS_SCHEMA = "event_date string, event_type string, event_count bigint, unique_users bigint"
@@ -53,9 +54,8 @@ def load_metrics(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], STORED_METRICS_SCHEMA)
         raise
-    # Only an object may stand on a line: the JSON reader would take an array for several rows or none.
-    line = F.when(F.col("value").rlike(r"^\s*\{"), F.col("value")).otherwise(F.raise_error(F.lit("a stored metrics line is not a JSON object")))
-    df = lines.select(F.from_json(line, STORED_METRICS_SCHEMA, {"mode": "FAILFAST"}).alias("row")).select("row.*")
+    row = F.coalesce(sole_object("value", STORED_METRICS_SCHEMA, mode="FAILFAST"), F.raise_error(F.lit("a stored metrics line is not a JSON object")))
+    df = lines.select(row.alias("row")).select("row.*")
     return df.select(
         "event_date",
         "event_type",

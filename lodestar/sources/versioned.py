@@ -44,8 +44,9 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest version, or the given one."""
+        version = version or self.current_version()
         if version is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         return self.spark.read.parquet(self._folder(version))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from lodestar.operators import events as ev
 from lodestar.operators import incremental as inc
 from lodestar.operators import retail as rt
 from lodestar.operators import search as se
-from lodestar.plans.warehouse import fct_orders_set_aside
+from lodestar.plans.warehouse import fct_orders_set_aside, sales_dashboard
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"
 ITEMS = "order_id bigint, product_id bigint, quantity bigint, price decimal(18,2)"
@@ -99,3 +100,11 @@ def test_words_that_no_document_holds(spark):
     corpus = spark.createDataFrame([("a", "blue sky")], "doc_id string, text string")
     assert rows(se.content_gaps(requests, se.doc_terms(corpus))) == [("whale", 2, 1)]
     assert rows(se.content_gaps(requests, se.doc_terms(corpus.limit(0)))) == [("blue", 1, 1), ("whale", 2, 2)]
+
+
+def test_the_dashboard_table_is_replaced_in_place(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = lambda df: {os.path.dirname(os.path.dirname(name)) for name in df.inputFiles()}
+    first, second = sales_dashboard(spark, tables), sales_dashboard(spark, tables)
+    assert folder(first) == folder(second) and set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert spark.table("sales_dashboard").count() == first.count()

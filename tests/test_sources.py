@@ -16,6 +16,7 @@ from lodestar.sources.events_jsonl import read_raw_events
 from lodestar.sources.metrics_store import load_metrics, metrics_json_lines
 from lodestar.sources.seeds import load_seed_csv, store_seed
 from lodestar.sources.buckets import BucketedTable
+from lodestar.sources.events_jsonl import salvage_events
 from lodestar.sources.versioned import VersionedTable
 
 # A made-up log: a repeated delivery, an offset that moves the UTC date, an anonymous user and a time that is none.
@@ -89,6 +90,22 @@ def test_seed_csv_loads_and_replaces(spark, tmp_path):
     assert sorted(r.status for r in stored.collect()) == ["CANCELLED", "NEW", "SHIPPED"]
 
 
+def test_seed_tells_empty_from_missing(spark, tmp_path):
+    (tmp_path / "seed.csv").write_text('status,description\n"",Empty\n,Missing\nNEW,""\n')
+    assert [tuple(r) for r in load_seed_csv(spark, str(tmp_path / "seed.csv")).collect()] == [("", "Empty"), (None, "Missing"), ("NEW", "")]
+
+
+def test_broken_log_lines_are_set_aside(spark, tmp_path):
+    # Made up for the test: whole lines, blank ones, and lines that break off or run into each other.
+    whole = ['{"event_id": "a", "received_at": "2025-01-02T03:04:05.000006Z", "user_id": null}', '{"event_id": "b", "received_at": "soon", "more": [1]}  ', "{}"]
+    broken = ['{"event_id": "c\\"\\u00e9", "user_id": "u', '{"event_id": "d', "junk", '{"event_id": "e"} {"event_id": "f"}', '["event_id"]', '{"event_id": "g", "x": "\\', '{"event_id": "g", "x": "\\']
+    (tmp_path / "log.jsonl").write_text("\n \n".join(whole + broken))
+    events, rest = salvage_events(spark, str(tmp_path / "log.jsonl"), str(tmp_path / "out"))
+    assert sorted((r.event_id or "", r.received_at is not None) for r in events.collect()) == [("", False), ("a", True), ("b", False)]
+    shown = ['c"é', None, None, "e", None, "g", "g"]
+    assert sorted(map(str, map(tuple, rest.collect()))) == sorted(map(str, zip(shown, broken)))
+
+
 def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert not table.exists()
@@ -122,7 +139,8 @@ def test_stored_lines_must_be_objects(spark, tmp_path):
     file = tmp_path / "metrics.jsonl"
     file.write_text('\n{"event_date": "2024-11-02", "event_count": 3}\n  \n')
     assert [(r.event_date, r.event_count, r.unique_users) for r in load_metrics(spark, str(file)).collect()] == [("2024-11-02", 3, 0)]
-    for line in ("[]", '[{"event_count": 1}]', "7", "{"):
+    for line in ("[]", '[{"event_count": 1}]', "7", "{", '{"event_count": 1} garbage', '{"event_count": 1}{"event_count": 2}',
+                 '{"event_count": 1}, {"event_count": 2}', '{"event_count": 1}], [{}', '{"event_count": "many"}'):
         file.write_text(line + "\n")
         with pytest.raises((PySparkException, Py4JJavaError)):
             load_metrics(spark, str(file)).collect()
