@@ -17,6 +17,7 @@ import base64
 import functools
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lodestar.llm.storage import stored
 from lodestar.llm.words import slices
@@ -33,6 +35,9 @@ from lodestar.llm.words import slices
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TOKENIZER_FILE = "byte_bpe_50k.json"
+#: White space that the fast encoder's pattern can't split: it keeps a way back for every character.
+_LONG_SPACE = re.compile(r"\s{100000}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 ISLAND_PIECES = 8192
@@ -53,15 +58,27 @@ def byte_bpe(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@functools.cache
+def patient_byte_bpe(folder: str) -> Tokenizer:
+    """The same tokenizer in a slower form that takes any text."""
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The tokens of a whole text."""
+    if len(text) >= 100_000 and _LONG_SPACE.search(text):
+        return np.array(patient_byte_bpe(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+    return byte_bpe(folder).encode_to_numpy(text, allowed_special="all")
+
+
 def _tokenised(folder: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(folder)
         serial = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    ids = np.append(token_ids(text or "", folder), end).astype("<u4")
                     first = len(ids) % capacity or capacity
                     cuts = [0, *range(first, len(ids) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

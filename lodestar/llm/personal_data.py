@@ -59,7 +59,8 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of all protected entities, by kind and place."""
     found = [("email", *span) for span in emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:

@@ -192,6 +192,13 @@ def test_packing_is_lossless_and_gapless(spark):
     assert len(sequences) <= len(packing.best_fit([], [r.length for r in rows], 1024))
 
 
+def test_tokens_of_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + "b c", "a b\r\n" * 50_000, "x" + " " * 99_999 + "y"):
+        assert packing.token_ids(text, folder).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_crossover_keeps_every_piece_once():
     rng = np.random.default_rng(4)
     lengths = rng.integers(1, 100, 300).tolist()
@@ -288,10 +295,10 @@ def test_token_counts_match_a_unigram_tokenizer(spark):
 
 def test_personal_data_by_pattern_and_by_context(spark):
     # Made-up personal data.
-    texts = [None, "", "mail a.b@c.d.example, @x.y z@w", "1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111-1111 1111, 4111111111111112", "+1 (555) 010-9999 +12", "a@b.c_d@e.f", "1" * 40_000]
+    texts = [None, "", "mail a.b@c.d.example, @x.y z@w", "1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111-1111 1111, 4111111111111112", "+1 (555) 010-9999 +12", "a@b.c_d@e.f", "0" * 5_000 + ".1.1.1 " + "1" * 40_000]
     texts += [f"agent kestrel{i % 2} wrote from k@nest.example the {w}" for i, w in enumerate(["day", "week", "year", "hour", "month", "night"])] + ["the agent wrote from home"] * 30
     found = {r.doc_id: r for r in personal_spans(docs(spark, texts)).collect()}
-    assert [found[i].base for i in range(1, 9)] == ["", "", "email:5:20", "ip:0:7,ip:8:15", "card:0:19", "phone:0:17", "email:0:5,email:5:11", ""]
+    assert [found[i].base for i in range(1, 9)] == ["", "", "email:5:20", "ip:0:7,ip:8:15", "card:0:19", "phone:0:17", "email:0:5,email:5:11", "ip:0:5006"]
     assert "removed:6:13" in found[9].spans and found[9].spans.startswith("email:") and found[20].spans == ""
     clean = docs(spark, texts).join(personal_spans(docs(spark, texts)), "doc_id").select("doc_id", sanitised("text", "spans").alias("t"))
     clean = {r.doc_id: r.t for r in clean.collect()}
