@@ -6,12 +6,15 @@ session's shared checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.functions.timeparse import utc_instant
 from lodestar.operators import events as ev
+from lodestar.operators import journeys, schedules
 from lodestar.operators.summary import metrics_summary as summarise
 from lodestar.session import new_work_dir
+from lodestar.sources.buckets import BucketedTable
 from lodestar.sources.events_jsonl import read_raw_events
 from lodestar.sources.metrics_store import (
     load_metrics,
@@ -255,3 +258,63 @@ def published_metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def metrics_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late arrivals change the daily metrics after the run at midnight."""
     return ev.metrics_restatements(_raw(spark, tables_dir))
+
+
+# ------------------------------------------------------------ schedules and journeys
+
+
+def publish_runs(spark: SparkSession, raw: DataFrame, table: BucketedTable) -> DataFrame:
+    """Make all daily runs that ``table`` lacks and return what each published; see ``scheduled_metrics``.
+
+    The table, bucketed by ``event_date``, gets the newest metrics of the
+    re-aggregated dates; other dates stay untouched. The runs are taken down
+    with their rows, so a repeated run publishes nothing.
+    """
+    done = max(table.runs(), default=None)
+    runs = schedules.scheduled_metrics(raw, None if done is None else utc_instant(done))
+    path = f"{new_work_dir(spark, 'scheduled_metrics')}/runs"
+    runs.write.parquet(path)
+    runs = spark.read.schema(runs.schema).parquet(path)
+    run_time = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("run_at").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss")
+    run_ids = [r[0] for r in runs.select(run_time).distinct().orderBy(run_time).collect()]
+    if run_ids:
+        newest = Window.partitionBy("event_date")
+        latest = runs.withColumn("newest", F.max("run_at").over(newest)).where("run_at = newest").drop("run_at", "newest")
+        if table.exists():
+            table.upsert(latest, run_ids)
+        else:
+            table.write(latest, run_ids)
+    return runs
+
+
+def event_job_scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All daily runs of the event job, each with the metrics of the dates it re-aggregated."""
+    table = BucketedTable(spark, f"{new_work_dir(spark, 'event_job_scheduled_runs')}/metrics", "event_date")
+    return publish_runs(spark, _raw(spark, tables_dir), table)
+
+
+def event_count_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which an event type came less than half as often as in the week before."""
+    return schedules.event_count_drops(_raw(spark, tables_dir))
+
+
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user did on the way to each purchase."""
+    return journeys.purchase_journeys(_raw(spark, tables_dir))
+
+
+def add_user_sets(raw: DataFrame, table_dir: str) -> DataFrame:
+    """Summarise the users of newly arrived events, add them to the stored summaries and return all of these.
+
+    Late events add a further row for their date. Earlier rows are never
+    rewritten, and events that are summarised twice change no answer.
+    """
+    sets = journeys.daily_user_sets(raw)
+    sets.write.mode("append").parquet(table_dir)
+    return raw.sparkSession.read.schema(sets.schema).parquet(table_dir)
+
+
+def unconverted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week, users of the last four weeks who viewed or filled a cart but never bought, from stored summaries alone."""
+    sets = add_user_sets(_raw(spark, tables_dir), f"{new_work_dir(spark, 'unconverted_users')}/user_sets")
+    return journeys.unconverted_users(sets)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators import journeys
+from lodestar.operators.events import timed_events
 from lodestar.plans import events, warehouse
+from lodestar.sources.buckets import BucketedTable
+from lodestar.sources.tables import load_table
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -91,3 +96,46 @@ def test_backfilled_table_prunes_dates(spark, tmp_path):
     assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
     got = {r.event_date.isoformat() for r in days.select("event_date").distinct().collect()}
     assert got and all("2025-02-01" <= d <= "2025-02-07" for d in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unconverted_users_within_5_percent(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    kinds = ("page_view", "add_to_cart", "purchase")
+    timed = timed_events(load_table(spark, tables, "raw_events"), ["user_id", "event_type"])
+    held = {(r.event_date - dt.timedelta(days=r.event_date.weekday()), r.event_type, r.user_id)
+            for r in timed.where(F.col("event_type").isin(*kinds) & F.col("user_id").isNotNull()).collect()}
+    found = {r.week: r[1:] for r in events.unconverted_users(spark, tables).collect()}
+    assert set(found) == {week for week, _, _ in held}
+    for week, got in found.items():
+        reach = {kind: {u for w, k, u in held if k == kind and 0 <= (week - w).days < 28} for kind in kinds}
+        viewed, carted, bought = (reach[kind] for kind in kinds)
+        exact = [len(x) for x in (viewed, carted, bought, viewed - bought, carted - bought)]
+        assert all(abs(a - b) <= 0.05 * len(viewed | carted | bought) for a, b in zip(got, exact, strict=True)), week
+
+
+def test_user_sets_can_be_added_day_by_day(spark, scratch):
+    rows = [(f"u{i % 40}", kind, f"2025-01-{day:02d}T10:00:00Z") for day in (6, 7, 14) for i, kind in enumerate(["page_view"] * 60 + ["purchase"] * day)]
+    raw = spark.createDataFrame(rows, "user_id string, event_type string, timestamp string")
+    early = events.add_user_sets(raw.where("timestamp < '2025-01-07'"), scratch).count()
+    sets = events.add_user_sets(raw.where("timestamp >= '2025-01-07'"), scratch)
+    assert sets.count() == early + 4
+    once = journeys.unconverted_users(journeys.daily_user_sets(raw)).orderBy("week").collect()
+    twice = journeys.unconverted_users(events.add_user_sets(raw, scratch)).orderBy("week").collect()
+    assert once == twice and [r.viewed_not_bought for r in once] == [33, 26] and once[0].carted_not_bought == 0
+
+
+def test_daily_runs_catch_up_without_republishing(spark, scratch):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = load_table(spark, tables, "raw_events")
+    table = BucketedTable(spark, f"{scratch}/metrics", "event_date")
+    cut = F.timestamp_seconds(F.lit(1_739_498_400))  # a run's time: 2025-02-14 02:00 UTC
+    first = events.publish_runs(spark, raw.where(F.col("received_at") < cut), table)
+    rest = events.publish_runs(spark, raw, table)
+    assert first.where(F.col("run_at") > cut).isEmpty() and rest.where(F.col("run_at") <= cut).isEmpty()
+    whole = events.event_job_scheduled_runs(spark, tables)
+    assert whole.exceptAll(first.unionByName(rest)).isEmpty() and whole.count() == first.count() + rest.count()
+    before = table.folders()
+    assert events.publish_runs(spark, raw, table).isEmpty() and table.folders() == before
+    exact = events.daily_event_metrics_exact(spark, tables).where("event_date is not null")
+    assert exact.exceptAll(table.read().select(exact.columns)).isEmpty() and exact.count() == table.read().count()
