@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.storage import stored
+from lodestar.llm.storage import numbered, stored
 
 #: Copies that are compared with one copy of their group's text.
 TILE = 500
@@ -29,7 +29,12 @@ def exact_copy_groups(docs: DataFrame, keep: str = "smallest", hash_of: Callable
     hash by accident form groups of their own.
     """
     pick = {"smallest": F.min, "largest": F.max}[keep]
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", hash_of(F.col("text")))
+    return _copy_groups(docs.select(F.col("doc_id").cast("long"), "text"), pick, hash_of)
+
+
+def _copy_groups(docs: DataFrame, pick: Callable[[str], Column], hash_of: Callable[[Column], Column]) -> DataFrame:
+    """As ``exact_copy_groups``, for a ``doc_id`` of any type that can be ordered."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", hash_of(F.col("text")))
     prints = stored(texts.select("doc_id", "hash", F.sha2("text", 256).alias("text_sha256")), "exact_copies")
     groups = stored(prints.groupBy("hash").agg(pick("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "exact_copies")
     strays = _hash_collisions(texts, groups.where("group_size > 1"))
@@ -58,6 +63,17 @@ def _hash_collisions(texts: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` with one document of each group of identical texts left, all columns as they were."""
-    dropped = exact_copy_groups(docs, keep).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of identical texts left, all columns as they were.
+
+    It is the row with the ``smallest`` or ``largest`` ``doc_id``. Rows that
+    repeat an id or have none are rows like any others; one without an id stays
+    only if no row of its group has one.
+    """
+    rows = numbered(docs, "exact_copies")
+    doc_id = F.col("doc.doc_id")
+    given = doc_id.isNull() if keep == "smallest" else doc_id.isNotNull()
+    # Ordered by id, then by row: no two rows are equal.
+    key = F.struct(given.alias("given"), doc_id.alias("id"), "row").alias("doc_id")
+    groups = _copy_groups(rows.select(key, "doc.text"), {"smallest": F.min, "largest": F.max}[keep], F.md5)
+    dropped = groups.where("not kept").select("doc_id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

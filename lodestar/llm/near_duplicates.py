@@ -15,8 +15,9 @@ Documents are compared as sets of word shingles. The steps:
    band's largest component looks for a link to every other component.
 4. Connected components of the confirmed links are the groups.
 
-Every reported link is exact. A pair right at the threshold shares no band
-with a probability of about 3 in 100,000; closer pairs are safer still.
+Every reported link is exact. Of a million pairs right at a threshold of 80%,
+about 26 share no band and 5 more are dropped by their sketches; closer pairs are
+safer still.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
-from lodestar.llm.storage import stored
+from lodestar.llm.storage import numbered, stored
 from lodestar.llm.words import mixed, shingle_sets, slices
 from lodestar.operators.joins import spread_join
 
@@ -40,8 +41,8 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 256
 #: Classes that one search task holds on either side.
 BLOCK = 2048
-#: How far an estimate may lie below the threshold: about four standard deviations.
-MARGIN = 0.2
+#: How far an estimate may lie below the threshold: more than four standard deviations.
+MARGIN = 0.25
 
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 _SIGNATURE = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, bands array<bigint>"
@@ -162,9 +163,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group left, all columns and other rows as they were."""
-    dropped = near_duplicate_groups(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with the first row of each group left, all columns and other rows as they were.
+
+    Rows that repeat an id or have none are compared like any others.
+    """
+    rows = numbered(docs, "near_duplicates")
+    dropped = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, percent).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def _links(texts: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:

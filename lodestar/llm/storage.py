@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodestar.session import new_work_dir
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, job)}/table"
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """Store ``docs`` as ``(row, doc)``: each row in a struct ``doc``, beside a number of its own.
+
+    The number tells rows apart that repeat an id or have none, and stays the
+    same however often the stored rows are read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
