@@ -183,17 +183,17 @@ def _evolve(capacity: int, epoch: int):
     return run
 
 
-def packed_bins(lengths: DataFrame, capacity: int) -> DataFrame:
+def packed_bins(lengths: DataFrame, capacity: int, islands: int) -> DataFrame:
     """Pack every island of ``lengths(island, length)``: columns ``island`` and ``bins``."""
     state = lengths.groupBy("island").agg(F.sort_array(F.collect_list("length")).alias("lengths"))
     nothing = F.lit(None).cast("array<array<int>>")
-    state = state.withColumns({"bins": nothing, "guests": nothing})
+    # An island has few bytes but much work: each gets a task, or thousands share them evenly.
+    state = state.withColumns({"bins": nothing, "guests": nothing}).repartition(min(islands, 4096), "island")
     state = stored(state.mapInPandas(_evolve(capacity, 0), _STATE), "packing")
     for epoch in range(1, EPOCHS):
         short = state.where(F.size("bins") > F.col("needed"))
         if short.isEmpty():
             break
-        islands = state.count()
         guests = state.select(F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), F.col("bins").alias("guests"))
         again = short.join(guests, "island", "left").select("island", "lengths", "bins", "guests")
         done = state.where(F.size("bins") <= F.col("needed"))
@@ -219,7 +219,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity
     islands = math.ceil(short.count() / ISLAND_PIECES) or 1
     # A multiple of the islands' number would leave some empty; the hash spreads copies of a document too.
     short = short.withColumn("island", F.pmod(F.xxhash64("serial"), F.lit(islands)))
-    bins = packed_bins(short.select("island", "length"), capacity)
+    bins = packed_bins(short.select("island", "length"), capacity, islands)
 
     slots = bins.select("island", F.posexplode("bins").alias("bin", "held"))
     slots = slots.select("island", "bin", "held", F.posexplode("held").alias("k", "length"))

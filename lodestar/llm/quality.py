@@ -128,7 +128,7 @@ def learn_quality(labelled: DataFrame) -> QualityModel:
     """
     known = labelled.where("good is not null").select("doc_id", "text", "good")
     share = SAMPLE_DOCS / max(known.count(), 1)
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < share * (1 << 40))
     rows = picked.mapInArrow(_features, "doc_id bigint, good boolean, features binary").orderBy("doc_id", "features").collect()
     good = np.array([r.good for r in rows], bool)
     if len(set(good.tolist())) < 2:
