@@ -20,9 +20,14 @@ def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
 
 
 def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """Store ``docs`` as ``(row, doc)``: each row in a struct ``doc``, beside a number of its own.
+    """``docs`` as ``(row, doc)``: each row in a struct ``doc``, beside a number of its own.
 
-    The number tells rows apart that repeat an id or have none, and stays the
-    same however often the stored rows are read.
+    The number is the ``doc_id`` where all rows have one of their own. Otherwise
+    rows are numbered as they come, and stored, so that they keep their numbers
+    however often they are read.
     """
+    ids = F.col("doc_id").cast("long").alias("row")
+    held = docs.groupBy(ids).agg(F.count("*").alias("n")).agg(F.max("n"), F.count_if(F.col("row").isNull())).first()
+    if held[0] == 1 and not held[1]:
+        return docs.select(ids, F.struct("*").alias("doc"))
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), job)
