@@ -13,14 +13,17 @@ from lodestar.operators import history as hist
 from lodestar.operators import incremental as inc
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
+from lodestar.plans.colocated import fct_orders_colocated, fct_orders_write_checks
 from lodestar.plans.warehouse import (
     customers_passthrough,
     customers_with_email,
     dim_customers,
     dim_products,
+    fct_orders_full,
     incremental_fact_run,
     stg_customers,
     update_history,
+    warehouse_tests,
 )
 from lodestar.sources.buckets import BucketedTable
 
@@ -280,3 +283,32 @@ def test_models_can_be_read_by_name(spark):
     for job in (stg_customers, customers_with_email, customers_passthrough, dim_customers, dim_products):
         rows = job(spark, tables)
         assert spark.table(job.__name__).count() == rows.count() > 0
+
+
+def test_bucketed_tables_build_the_fact_without_a_shuffle(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    found = fct_orders_colocated(spark, tables)
+    # As for large tables, which Spark does not broadcast.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in plan and "SortMergeJoin" in plan
+    assert canon(found) == canon(fct_orders_full(spark, tables))
+    assert spark.table("bucketed_orders").count() == spark.read.parquet(f"{tables}/raw_orders.parquet").count()
+
+
+def test_checks_during_the_write_agree_with_the_suite(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    suite = {r.test_name: (r.failures, r.status) for r in warehouse_tests(spark, tables).collect()}
+    found = {r.test_name: (r.failures, r.status) for r in fct_orders_write_checks(spark, tables).collect()}
+    assert len(found) == 2 and found.items() <= suite.items() and max(found.values())[0] > 0
+
+
+def test_checksums_find_the_ranges_that_differ(spark):
+    fact = spark.range(10_000).selectExpr("id as order_id", "id % 7 as customer_id", "date'2025-01-01' as order_date", "'NEW' as status", "cast(id as decimal(38,2)) as order_amount")
+    other = fact.where("order_id <> 5").withColumn("order_amount", F.expr("if(order_id = 7000, 1, order_amount)").cast("decimal(38,2)"))
+    assert sorted(r.range for r in inc.differing_ranges(fact, other, 100).collect()) == [0, 70]
+    assert canon(inc.fact_differences_by_range(fact, other, 100)) == canon(inc.fact_differences(fact, other))
