@@ -51,9 +51,9 @@ def write_checked(df: DataFrame, path: str, failing: dict[str, Column]) -> dict[
     return counts.get
 
 
-def fct_orders_write_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fct_orders_tested_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the order fact and report its NULL keys and negative amounts, counted on the way."""
-    work = new_work_dir(spark, "write_checks")
+    work = new_work_dir(spark, "tested_write")
     fact = rt.fct_orders(rt.stg_orders(load_table(spark, tables_dir, "raw_orders")), load_table(spark, tables_dir, "raw_order_items"))
     counts = write_checked(fact, f"{work}/fct_orders", {
         "not_null_fct_orders_order_id": F.col("order_id").isNull(),

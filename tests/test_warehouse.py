@@ -13,7 +13,7 @@ from lodestar.operators import history as hist
 from lodestar.operators import incremental as inc
 from lodestar.operators import quality as qa
 from lodestar.operators import retail as rt
-from lodestar.plans.colocated import fct_orders_colocated, fct_orders_write_checks
+from lodestar.plans.colocated import fct_orders_colocated, fct_orders_tested_write
 from lodestar.plans.warehouse import (
     customers_passthrough,
     customers_with_email,
@@ -303,7 +303,7 @@ def test_bucketed_tables_build_the_fact_without_a_shuffle(spark):
 def test_checks_during_the_write_agree_with_the_suite(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     suite = {r.test_name: (r.failures, r.status) for r in warehouse_tests(spark, tables).collect()}
-    found = {r.test_name: (r.failures, r.status) for r in fct_orders_write_checks(spark, tables).collect()}
+    found = {r.test_name: (r.failures, r.status) for r in fct_orders_tested_write(spark, tables).collect()}
     assert len(found) == 2 and found.items() <= suite.items() and max(found.values())[0] > 0
 
 
