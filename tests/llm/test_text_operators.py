@@ -280,6 +280,14 @@ def test_neighbours_match_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 301, 50))
 
 
+def test_neighbours_among_copies_and_repeated_ids(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(60)] + [(3, [1.0, 2.0]), (3, [2.0, 1.0]), (70, [2.0, 1.1])]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(frame, frame.where("vec_id in (1, 59, 70)"), 3).collect()
+    got = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (1, 59, 70)}
+    assert got == {1: [0, 2, 3], 59: [0, 1, 2], 70: [3, 0, 1]}
+
+
 def test_token_counts_match_a_unigram_tokenizer(spark):
     pieces = ranked_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
     low = min(score for _, score in pieces)
