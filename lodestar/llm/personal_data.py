@@ -5,7 +5,9 @@ protected entities. Blanking them out is not enough if other words of the
 document still tell which one it was. How strongly a term reveals an entity is the
 pointwise mutual information of the two over the corpus, as a share of the
 entity's own information content: 1 means that whoever reads the term knows the
-entity. Terms above a threshold are generalised, those near 1 removed.
+entity. Terms above a threshold are generalised: a more common word that nearly
+always stands beside the term takes its place, as "professor" may for a surname.
+Terms without such a word are removed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from lodestar.llm.storage import stored
 from lodestar.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
-GENERALISE, REMOVE = 0.8, 0.95
+#: Disclosure from which a term may not stay.
+REVEALING = 0.8
+#: A broader word stands within this many words of the term, in at least this share of the term's documents.
+BESIDE, NEARLY_ALWAYS = 3, 0.8
 
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,6 +40,7 @@ _FOUND = (
     "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base string, "
     "entities array<string>, text string"
 )
+_TERMS = "array<struct<term: string, broader: string>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -111,11 +117,11 @@ def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"row": rows, "term": pa.array([t for own in terms for t in own], pa.string())})
 
 
-def revealing_terms(held: DataFrame, texts: DataFrame, total: int) -> DataFrame:
-    """``row``, ``term`` and ``disclosure`` for the terms that reveal an entity of their document to at least ``GENERALISE``.
+def revealing_terms(held: DataFrame, common: DataFrame, total: int) -> DataFrame:
+    """``row``, ``term`` and ``disclosure`` for the terms that reveal an entity of their document to at least ``REVEALING``.
 
-    ``held(row, entities, text)`` has the documents with entities; ``texts(text)``
-    the whole corpus of ``total`` documents, which tells how common each term is.
+    ``held(row, entities, text)`` has the documents with entities; ``common(term,
+    term_docs)`` tells how many of all ``total`` documents hold each term.
     All is counted by document, wherever in it the term stands; one document
     with both is evidence enough, as most entities occur once. Entities that
     occur in the same documents are revealed by the same terms and count as one.
@@ -124,35 +130,73 @@ def revealing_terms(held: DataFrame, texts: DataFrame, total: int) -> DataFrame:
     marks = (F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("b"))
     places = stored(named.groupBy("entity").agg(F.count("*").alias("entity_docs"), *marks), "personal_data")
     groups = named.join(places, "entity").select("row", "entity_docs", "a", "b").distinct().where(F.col("entity_docs") < total)
-    common = texts.mapInArrow(_count_terms, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
     terms = held.select("row", "text").mapInArrow(_list_terms, "row bigint, term string")
     content = F.log2(F.lit(total) / F.col("entity_docs"))
     disclosure = lambda together: F.log2(together * F.lit(total) / (F.col("entity_docs") * F.col("term_docs"))) / content
     # A term shares at most all documents of the rarer of the two: what is too common even then needs no counting.
-    pairs = terms.join(stored(common, "personal_data"), "term").join(groups, "row")
-    pairs = stored(pairs.where(disclosure(F.least("entity_docs", "term_docs")) >= GENERALISE), "personal_data")
+    pairs = terms.join(common, "term").join(groups, "row")
+    pairs = stored(pairs.where(disclosure(F.least("entity_docs", "term_docs")) >= REVEALING), "personal_data")
     group = ["entity_docs", "a", "b", "term"]
     told = pairs.groupBy(*group, "term_docs").agg(F.count("*").alias("together"))
-    told = told.select(*group, disclosure(F.col("together")).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    told = told.select(*group, disclosure(F.col("together")).alias("disclosure")).where(F.col("disclosure") >= REVEALING)
     return pairs.join(stored(told, "personal_data"), group).groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
-def _term_spans(text: str, base: str, terms: dict[str, str]) -> str:
-    """The spans of the entities and of every occurrence of ``terms`` (term to kind) outside them."""
+def _free_words(text: str, base: str) -> Iterator[re.Match]:
+    """The words of a text outside its entities."""
     taken = sorted((int(a), int(b)) for _, a, b in (x.split(":") for x in base.split(",")))
-    found, at, behind = [], 0, 0
+    at, behind = 0, 0
     for m in _TERM.finditer(text):
         while at < len(taken) and taken[at][0] < m.end():
             behind = max(behind, taken[at][1])
             at += 1
-        if behind <= m.start() and (kind := terms.get(m[0].lower())):
-            found.append((kind, *m.span()))
+        if behind <= m.start():
+            yield m
+
+
+def _list_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each revealing term of a document with the harmless words that stand beside it there."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            found = []
+            for row, text, base, terms in zip(*(part.column(c).to_pylist() for c in ("row", "text", "base", "terms")), strict=True):
+                words, terms = [m[0].lower() for m in _free_words(text, base)], set(terms)
+                pairs = {(w, x) for i, w in enumerate(words) if w in terms for x in words[max(i - BESIDE, 0) : i + BESIDE + 1]}
+                found += [(row, w, x) for w, x in pairs if x not in terms]
+            types = {"row": pa.int64(), "term": pa.string(), "broader": pa.string()}
+            yield pa.record_batch({name: pa.array([x[i] for x in found], kind) for i, (name, kind) in enumerate(types.items())})
+
+
+def broader_terms(held: DataFrame, told: DataFrame, common: DataFrame) -> DataFrame:
+    """``row``, ``term`` and ``broader``: the word that can stand for a revealing term of a document.
+
+    Of the words that nearly always stand beside the term, are more common than
+    it and reveal no entity of this document, the rarest says most and is taken.
+    ``held(row, text, base)`` has the documents, ``told(row, term)`` their
+    revealing terms, ``common(term, term_docs)`` the documents that hold a term.
+    """
+    listed = told.groupBy("row").agg(F.collect_list("term").alias("terms"))
+    beside = held.join(listed, "row").select("row", "text", "base", "terms").mapInArrow(_list_neighbours, "row bigint, term string, broader string")
+    beside = stored(beside, "personal_data")
+    usual = beside.groupBy("term", "broader").agg(F.count("*").alias("together")).join(common, "term")
+    usual = usual.where(F.col("together") >= NEARLY_ALWAYS * F.col("term_docs"))
+    usual = usual.join(common.select(F.col("term").alias("broader"), F.col("term_docs").alias("broader_docs")), "broader")
+    usual = usual.where("broader_docs > term_docs").select("term", "broader", "broader_docs")
+    return beside.join(usual, ["term", "broader"]).groupBy("row", "term").agg(F.min_by("broader", F.struct("broader_docs", "broader")).alias("broader"))
+
+
+def _term_spans(text: str, base: str, terms: dict[str, str | None]) -> str:
+    """The spans of the entities and of every occurrence of ``terms`` (term to broader term) outside them."""
+    found = []
+    for m in _free_words(text, base):
+        if (term := m[0].lower()) in terms:
+            found.append(("removed" if terms[term] is None else "general", *m.span()))
     return ",".join([base, *(f"{kind}:{a}:{b}" for kind, a, b in sorted(found))])
 
 
 def _with_terms(texts: pa.Array, bases: pa.Array, terms: pa.Array) -> pa.Array:
     rows = zip(texts.to_pylist(), bases.to_pylist(), terms.to_pylist(), strict=True)
-    return pa.array([_term_spans(t, b, {x["term"]: x["kind"] for x in own}) if own else b for t, b, own in rows], pa.string())
+    return pa.array([_term_spans(t, b, {x["term"]: x["broader"] for x in own}) if own else b for t, b, own in rows], pa.string())
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -160,10 +204,11 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``doc_id``, ``n_email``, ``n_ip``,
     ``n_card``, ``n_phone``, ``base`` (the spans of the entities as
-    ``kind:start:end``, joined by commas, in code points) and ``spans``, which
-    adds spans of the kinds ``general`` and ``removed`` for every occurrence of
-    a revealing term in the document. A null text is empty. Rows that repeat a
-    ``doc_id`` are separate documents.
+    ``kind:start:end``, joined by commas, in code points), ``spans``, which adds
+    a span for every occurrence of a revealing term in the document, and
+    ``terms``, those terms with the ``broader`` word for each. Spans are of the
+    kind ``general`` if there is such a word, else ``removed``. A null text is
+    empty. Rows that repeat a ``doc_id`` are separate documents.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = texts.mapInArrow(_find, _FOUND).withColumn("row", F.monotonically_increasing_id())
@@ -171,24 +216,29 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     counts = (*(f"n_{k}" for k in KINDS), "base")
     held = found.where("text is not null")
     if held.isEmpty():
-        return found.select("doc_id", *counts, F.col("base").alias("spans"))
-    told = revealing_terms(held.select("row", "entities", "text"), texts.select("text"), found.count())
-    kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("general")
-    told = told.groupBy("row").agg(F.collect_list(F.struct("term", kind.alias("kind"))).alias("terms"))
+        return found.select("doc_id", *counts, F.col("base").alias("spans"), F.lit(None).cast(_TERMS).alias("terms"))
+    common = texts.select("text").mapInArrow(_count_terms, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("term_docs"))
+    common = stored(common, "personal_data")
+    told = stored(revealing_terms(held.select("row", "entities", "text"), common, found.count()), "personal_data")
+    told = told.join(broader_terms(held, told, common), ["row", "term"], "left")
+    told = told.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("term", "broader"))).alias("terms"))
     spans = F.arrow_udf(_with_terms, "string")("text", "base", "terms")
-    return found.join(told, "row", "left").select("doc_id", *counts, spans.alias("spans"))
+    return found.join(told, "row", "left").select("doc_id", *counts, spans.alias("spans"), "terms")
 
 
-def sanitised(text: str | Column, spans: str | Column) -> Column:
-    """``text`` with every span replaced: entities by their kind, general terms by ``[word]``, removed ones by nothing."""
+def sanitised(text: str | Column, spans: str | Column, terms: str | Column) -> Column:
+    """``text`` with every span replaced: entities by their kind, general terms by their broader word, removed ones by nothing."""
 
-    def run(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
+    def run(texts: pa.Array, all_spans: pa.Array, all_terms: pa.Array) -> pa.Array:
         out = []
-        for whole, listed in zip(texts.to_pylist(), all_spans.to_pylist(), strict=True):
-            for kind, start, end in sorted((x.split(":") for x in (listed or "").split(",") if x), key=lambda x: -int(x[1])):
-                new = {"general": "[word]", "removed": ""}.get(kind, f"[{kind}]")
-                whole = whole[: int(start)] + new + whole[int(end) :]
-            out.append(whole)
+        for whole, listed, own in zip(texts.to_pylist(), all_spans.to_pylist(), all_terms.to_pylist(), strict=True):
+            broader = {x["term"]: x["broader"] for x in own or ()}
+            parts, end = [], 0
+            for kind, a, b in sorted((x.split(":") for x in (listed or "").split(",") if x), key=lambda x: int(x[1])):
+                new = {"general": broader.get(whole[int(a) : int(b)].lower()), "removed": ""}.get(kind, f"[{kind}]")
+                parts += [whole[end : int(a)], new]
+                end = max(end, int(b))
+            out.append(whole and "".join(parts) + whole[end:])
         return pa.array(out, pa.string())
 
-    return F.arrow_udf(run, "string")(text, spans)
+    return F.arrow_udf(run, "string")(text, spans, terms)

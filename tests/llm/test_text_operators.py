@@ -25,7 +25,7 @@ from lodestar.llm.exact_copies import exact_copy_groups, without_exact_copies
 from lodestar.llm.languages import language_of, language_profiles
 from lodestar.llm.mixing import BLOCK_WORDS, Mix, mixed_documents, permuted, source_targets
 from lodestar.llm.neighbours import nearest_neighbours
-from lodestar.llm.personal_data import personal_spans, sanitised
+from lodestar.llm.personal_data import entities, personal_spans, sanitised
 from lodestar.llm.prefix_trie import numbered_turns, prefix_trie
 from lodestar.llm.quality import learn_quality, quality_score
 from lodestar.llm.ranked_search import best_documents, shared_sets
@@ -307,26 +307,78 @@ def test_personal_data_by_pattern_and_by_context(spark):
     texts += [f"agent kestrel{i % 2} wrote from k@nest.example the {w}" for i, w in enumerate(["day", "week", "year", "hour", "month", "night"])] + ["the agent wrote from home"] * 30
     found = {r.doc_id: r for r in personal_spans(docs(spark, texts)).collect()}
     assert [found[i].base for i in range(1, 9)] == ["", "", "email:5:20", "ip:0:7,ip:8:15", "card:0:19", "phone:0:17", "email:0:5,email:5:11", "ip:0:5006"]
-    assert "removed:6:13" in found[9].spans and found[9].spans.startswith("email:") and found[20].spans == ""
-    clean = docs(spark, texts).join(personal_spans(docs(spark, texts)), "doc_id").select("doc_id", sanitised("text", "spans").alias("t"))
+    assert "general:6:13" in found[9].spans and found[9].spans.startswith("email:") and found[20].spans == ""
+    clean = docs(spark, texts).join(personal_spans(docs(spark, texts)), "doc_id").select("doc_id", sanitised("text", "spans", "terms").alias("t"))
     clean = {r.doc_id: r.t for r in clean.collect()}
-    assert "kestrel" not in clean[9] and "[email]" in clean[9] and clean[20] == texts[19] and clean[1] is None
+    assert clean[9] == "agent agent0 wrote from [email] the from" and clean[20] == texts[19] and clean[1] is None
 
 
 def test_personal_data_of_a_single_document(spark):
     # Made-up personal data.
     texts = ["the writer zanderby wrote from z@nest.example today"] + ["the writer wrote from home today"] * 40
     found = {r.doc_id: r.spans for r in personal_spans(docs(spark, texts)).collect()}
-    assert found.pop(1) == "email:31:45,removed:11:19" and set(found.values()) == {""}
+    assert found.pop(1) == "email:31:45,general:11:19" and set(found.values()) == {""}
 
 
 def test_terms_that_reveal_an_entity_from_afar(spark):
     # Made-up personal data.
     filler = "the writer wrote from home today " * 100
     texts = [f"Zanderby {filler} z@nest.example, {filler} zanderby", f"zanderby {filler} z@nest.example +1 (555) 010-9999"] + [filler] * 40
-    spans = personal_spans(docs(spark, texts)).select("doc_id", "spans")
-    clean = {r.doc_id: r.t.lower() for r in docs(spark, texts).join(spans, "doc_id").select("doc_id", sanitised("text", "spans").alias("t")).collect()}
-    assert clean[1] == f" {filler} [email], {filler} " and clean[2] == f" {filler} [email] [phone]" and clean[3] == filler
+    spans = personal_spans(docs(spark, texts)).select("doc_id", "spans", "terms")
+    clean = {r.doc_id: r.t.lower() for r in docs(spark, texts).join(spans, "doc_id").select("doc_id", sanitised("text", "spans", "terms").alias("t")).collect()}
+    assert clean[1] == f"the {filler} [email], {filler} the" and clean[2] == f"the {filler} [email] [phone]" and clean[3] == filler
+
+
+def test_entities_match_their_plain_patterns():
+    # Made-up strings that look like personal data.
+    digits = lambda m: "".join(c for c in m if c.isdigit())
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (int(c) > 4) for i, c in enumerate(reversed(d))) % 10 == 0
+    plain = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    ]
+    rnd = random.Random(8)
+    kinds = set()
+    for alphabet in ("a1@.+ -", "0123456789.", "0123456789 -", "+0123456789 ().-x", "aZ9._%@@..é"):
+        for _ in range(4_000):
+            text = "".join(rnd.choices(alphabet, k=rnd.randrange(60)))
+            want = [(kind, *m.span()) for kind, pattern, fits in plain for m in re.finditer(pattern, text) if fits(m[0])]
+            assert entities(text) == want, text
+            kinds |= {x[0] for x in want}
+    assert kinds == {"email", "ip", "card", "phone"}
+
+
+def test_revealing_terms_match_brute_force(spark):
+    # Made-up personal data.
+    rnd = random.Random(9)
+    words = [f"w{c}{d}" for c in "abcdefgh" for d in "abcdefgh"]
+    people = [(f"u{c}@nest.example", f"name{c}") for c in "abcdef"]
+    texts = []
+    for i in range(120):
+        own = [words[int(len(words) * rnd.random() ** 3)] for _ in range(12)]
+        for mail, name in rnd.sample(people, rnd.choice((0, 0, 1, 2))):
+            own[rnd.randrange(12) : 0] = ["doctor", name]
+            own.insert(rnd.randrange(len(own)), mail)
+        texts.append(" ".join(own))
+    free = [[w for w in t.split() if "@" not in w] for t in texts]
+    holds = [set(re.findall("[a-z]+", t)) for t in texts]
+    mails = [{w for w in t.split() if "@" in w} for t in texts]
+    share = lambda term, mail: math.log2(
+        max(sum(term in h and mail in m for h, m in zip(holds, mails)), 1e-9) * len(texts) / (sum(term in h for h in holds) * sum(mail in m for m in mails))
+    ) / math.log2(len(texts) / sum(mail in m for m in mails))
+    want = {}
+    beside = lambda own, term: {x for i, w in enumerate(own) if w == term for x in own[max(i - 3, 0) : i + 4]}
+    common = lambda term: sum(term in h for h in holds)
+    for i, own in enumerate(free):
+        told = {w for w in holds[i] if any(share(w, m) >= 0.8 for m in mails[i])}
+        for term in told:
+            fit = [x for x in beside(own, term) - told if common(x) > common(term)]
+            fit = [x for x in fit if sum(m != set() and x in beside(o, term) for o, m in zip(free, mails)) >= 0.8 * common(term)]
+            want[i + 1, term] = min(fit, key=lambda x: (common(x), x), default=None)
+    got = {(r.doc_id, x.term): x.broader for r in personal_spans(docs(spark, texts)).collect() for x in r.terms or ()}
+    assert got == want and None in want.values() and "doctor" in want.values()
 
 
 def test_rare_languages_are_learnt_from_large_tables(spark, monkeypatch):
