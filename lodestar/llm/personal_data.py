@@ -118,7 +118,7 @@ def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def revealing_terms(held: DataFrame, common: DataFrame, total: int) -> DataFrame:
-    """``row``, ``term`` and ``disclosure`` for the terms that reveal an entity of their document to at least ``REVEALING``.
+    """``row``, ``term``, ``term_docs`` and ``disclosure`` for the terms that reveal an entity of their document to at least ``REVEALING``.
 
     ``held(row, entities, text)`` has the documents with entities; ``common(term,
     term_docs)`` tells how many of all ``total`` documents hold each term.
@@ -139,7 +139,7 @@ def revealing_terms(held: DataFrame, common: DataFrame, total: int) -> DataFrame
     group = ["entity_docs", "a", "b", "term"]
     told = pairs.groupBy(*group, "term_docs").agg(F.count("*").alias("together"))
     told = told.select(*group, disclosure(F.col("together")).alias("disclosure")).where(F.col("disclosure") >= REVEALING)
-    return pairs.join(stored(told, "personal_data"), group).groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
+    return pairs.join(stored(told, "personal_data"), group).groupBy("row", "term", "term_docs").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _free_words(text: str, base: str) -> Iterator[re.Match]:
@@ -157,13 +157,13 @@ def _free_words(text: str, base: str) -> Iterator[re.Match]:
 def _list_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each revealing term of a document with the harmless words that stand beside it there."""
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", most=1 << 17):  # every word gives several pairs
             found = []
             for row, text, base, terms in zip(*(part.column(c).to_pylist() for c in ("row", "text", "base", "terms")), strict=True):
-                words, terms = [m[0].lower() for m in _free_words(text, base)], set(terms)
+                words, terms = [m[0].lower() for m in _free_words(text, base)], {x["term"]: x["term_docs"] for x in terms}
                 pairs = {(w, x) for i, w in enumerate(words) if w in terms for x in words[max(i - BESIDE, 0) : i + BESIDE + 1]}
-                found += [(row, w, x) for w, x in pairs if x not in terms]
-            types = {"row": pa.int64(), "term": pa.string(), "broader": pa.string()}
+                found += [(row, w, terms[w], x) for w, x in pairs if x not in terms]
+            types = {"row": pa.int64(), "term": pa.string(), "term_docs": pa.int64(), "broader": pa.string()}
             yield pa.record_batch({name: pa.array([x[i] for x in found], kind) for i, (name, kind) in enumerate(types.items())})
 
 
@@ -172,13 +172,13 @@ def broader_terms(held: DataFrame, told: DataFrame, common: DataFrame) -> DataFr
 
     Of the words that nearly always stand beside the term, are more common than
     it and reveal no entity of this document, the rarest says most and is taken.
-    ``held(row, text, base)`` has the documents, ``told(row, term)`` their
-    revealing terms, ``common(term, term_docs)`` the documents that hold a term.
+    ``held(row, text, base)`` has the documents, ``told(row, term, term_docs)``
+    their revealing terms, ``common(term, term_docs)`` the documents that hold a term.
     """
-    listed = told.groupBy("row").agg(F.collect_list("term").alias("terms"))
-    beside = held.join(listed, "row").select("row", "text", "base", "terms").mapInArrow(_list_neighbours, "row bigint, term string, broader string")
+    listed = told.groupBy("row").agg(F.collect_list(F.struct("term", "term_docs")).alias("terms"))
+    beside = held.join(listed, "row").select("row", "text", "base", "terms").mapInArrow(_list_neighbours, "row bigint, term string, term_docs bigint, broader string")
     beside = stored(beside, "personal_data")
-    usual = beside.groupBy("term", "broader").agg(F.count("*").alias("together")).join(common, "term")
+    usual = beside.groupBy("term", "term_docs", "broader").agg(F.count("*").alias("together"))
     usual = usual.where(F.col("together") >= NEARLY_ALWAYS * F.col("term_docs"))
     usual = usual.join(common.select(F.col("term").alias("broader"), F.col("term_docs").alias("broader_docs")), "broader")
     usual = usual.where("broader_docs > term_docs").select("term", "broader", "broader_docs")
@@ -195,8 +195,11 @@ def _term_spans(text: str, base: str, terms: dict[str, str | None]) -> str:
 
 
 def _with_terms(texts: pa.Array, bases: pa.Array, terms: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), bases.to_pylist(), terms.to_pylist(), strict=True)
-    return pa.array([_term_spans(t, b, {x["term"]: x["broader"] for x in own}) if own else b for t, b, own in rows], pa.string())
+    spans = []
+    for part in slices(pa.record_batch({"text": texts, "base": bases, "terms": terms}), "text"):
+        for text, base, own in zip(*(column.to_pylist() for column in part.columns), strict=True):
+            spans.append(_term_spans(text, base, {x["term"]: x["broader"] for x in own}) if own else base)
+    return pa.array(spans, pa.string())
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
