@@ -15,12 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from lodestar.functions.sketches import DEFAULT_LG_K, approx_distinct
 from lodestar.operators import events as ev
@@ -170,47 +167,30 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, tr
 # ------------------------------------------------------------ de-duplication
 
 
-_DEDUP_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ev.RAW_EVENT_COLUMNS[:-1]]
-                             + [T.StructField("received_at", T.TimestampType())])
-
-
-def first_delivery_processor(columns: list[str], time_col: str = "received_at") -> StatefulProcessor:
-    """A stateful processor that emits, per key, the earliest row the first time the key is seen.
+def start_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Pass each event id once, with its first delivery; seen ids are kept in checkpointed state forever.
 
-    The class is built here so that it is shipped to Python workers by value.
+    The state holds, per id, its earliest row and the times of the first and
+    the latest batch that brought it. These are equal only in the batch in
+    which the id is new. A batch that is run again keeps its time and replaces
+    its own output folder. Copies that arrive at the same time are told apart
+    by their other columns, NULL first.
     """
-    seen_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-
-    class FirstDelivery(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.seen = handle.getValueState("seen", seen_schema)
-
-        def handleInputRows(self, key, rows, timerValues):
-            if self.seen.exists():
-                return
-            batch = pd.concat(list(rows), ignore_index=True)
-            if batch.empty:
-                return
-            # Earliest arrival first; identical arrival times are broken by the
-            # other columns (NULL first) so the choice does not depend on order.
-            order = [time_col] + [c for c in columns if c != time_col]
-            first = batch.sort_values(order, na_position="first", kind="stable").iloc[:1]
-            self.seen.update((True,))
-            yield first[columns]
-
-        def close(self) -> None:
-            pass
-
-    return FirstDelivery()
+    rest = [c for c in ev.RAW_EVENT_COLUMNS if c not in ("event_id", "received_at")]
+    firsts = (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(F.min(F.struct("received_at", *rest)).alias("first"), F.min("batch_time").alias("new_in"), F.max("batch_time").alias("seen_in"))
+        .where("new_in = seen_in")
+        .select("event_id", *[F.col(f"first.{c}").alias(c) for c in [*rest, "received_at"]])
+    )
+    log = UpdateLog(stream.sparkSession, out_dir)
+    return _start(stream.sparkSession, firsts.writeStream.outputMode("update").foreachBatch(log.write), trigger, checkpoint_dir, "dedup_events")
 
 
-def start_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Pass each event id once, with its first delivery; seen ids are kept in checkpointed state forever."""
-    firsts = stream.select(*ev.RAW_EVENT_COLUMNS).groupBy("event_id").transformWithStateInPandas(
-        statefulProcessor=first_delivery_processor(list(ev.RAW_EVENT_COLUMNS)), outputStructType=_DEDUP_SCHEMA, outputMode="Append", timeMode="None"
-    )
-    return _start(stream.sparkSession, firsts.writeStream.format("parquet").outputMode("append").option("path", out_dir),
-                  trigger, checkpoint_dir, "dedup_events")
+def read_deduplicated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The events that ``start_dedup`` has passed so far."""
+    return UpdateLog(spark, out_dir).read_all(SCHEMAS["raw_events"]).select(*ev.RAW_EVENT_COLUMNS)
 
 
 # ------------------------------------------------------------ inactivity sessions

@@ -80,10 +80,28 @@ def test_stream_sessions_merge_late_events(spark, tmp_path):
 
 
 def test_stream_dedup_passes_each_id_once(spark, tmp_path):
-    work = run_twice(spark, tmp_path, lambda s, w: se.start_dedup(s, f"{w}/out", f"{w}/c", DRAIN))
-    got = spark.read.parquet(f"{work}/out").collect()
-    assert sorted(r.event_id for r in got) == ["e1", "e2", "e3", "e4", "e5", "e6"]
-    assert {r.event_id: r.received_at for r in got}["e1"] == R0
+    start = lambda s, w: se.start_dedup(s, f"{w}/out", f"{w}/c", DRAIN)
+    work = run_twice(spark, tmp_path, start)
+    got = canon(se.read_deduplicated(spark, f"{work}/out").collect())
+    assert [r[0] for r in got] == ["e1", "e2", "e3", "e4", "e5", "e6"]
+    assert got[0][-1] == R0
+
+    # As if the job had stopped after writing its last batch and before taking it down.
+    last = max((p for p in (tmp_path / "work/c/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    drain(start(se.read_event_stream(spark, str(tmp_path / "landing")), work))
+    assert canon(se.read_deduplicated(spark, f"{work}/out").collect()) == got
+
+
+def test_stream_dedup_keeps_the_earliest_copy_of_a_batch(spark, tmp_path):
+    later = R0 + dt.timedelta(minutes=1)
+    rows = [("e1", "late", "click", "t", None, later), ("e1", "early", "click", "t", "s", R0), ("e1", "early", "click", "t", None, R0),
+            (None, "u", None, None, None, later), (None, "u", None, None, None, R0)]
+    land(spark, rows, RAW, str(tmp_path / "landing"), "b1")
+    drain(se.start_dedup(se.read_event_stream(spark, str(tmp_path / "landing")), str(tmp_path / "out"), str(tmp_path / "c"), DRAIN))
+    got = canon(se.read_deduplicated(spark, str(tmp_path / "out")).collect())
+    assert got == [("e1", "early", "click", "t", None, R0), (None, "u", None, None, None, R0)]
 
 
 def test_stream_ingest_is_exactly_once(spark, tmp_path):
