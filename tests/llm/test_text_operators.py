@@ -27,7 +27,7 @@ from lodestar.llm.mixing import BLOCK_WORDS, Mix, mixed_documents, permuted, sou
 from lodestar.llm.neighbours import nearest_neighbours
 from lodestar.llm.personal_data import entities, personal_spans, sanitised
 from lodestar.llm.prefix_trie import numbered_turns, prefix_trie
-from lodestar.llm.quality import learn_quality, quality_score
+from lodestar.llm.quality import FEATURES, fitted, learn_quality, quality_score
 from lodestar.llm.ranked_search import best_documents, shared_sets
 from lodestar.llm.simhash import similar_fingerprints
 from lodestar.llm.token_counts import PIECES_FILE, UnigramCounter, counted_documents, ranked_pieces
@@ -401,6 +401,18 @@ def test_held_out_languages_and_quality(spark, folder):
     assert right > 0.95
 
 
+def test_quality_fit_equals_a_plain_solution_of_the_dual():
+    rng = np.random.default_rng(3)
+    bits, good, ratios = rng.random((40, 12)) < 0.5, rng.random(40) < 0.5, rng.normal(size=FEATURES)
+    model = fitted(np.packbits(bits, axis=1), good, np.zeros(40, bool), ratios, np.arange(12), rounds=2000)
+    rows = bits * ratios[:12]
+    rows = rows / np.sqrt((rows**2).sum(axis=1, keepdims=True) + 1e-12) * np.where(good, 1, -1)[:, None]
+    duals, step = np.zeros(40), 1 / np.linalg.eigvalsh(rows @ rows.T)[-1]
+    for _ in range(50_000):
+        duals = np.clip(duals + step * (1 - rows @ (duals @ rows)), 0, 1)
+    assert np.allclose(model.weights[:12], duals @ rows, atol=1e-3)
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["x"]).where("doc_id < 0")
     turns = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
