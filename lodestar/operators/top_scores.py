@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.search import query_doc_scores
+
 TIERS_PER_HALVING = 8
 #: Scores this close to the k-th best may rank as its equals, since ranks go by rounded scores.
 TOLERANCE = 1e-8
@@ -55,28 +57,24 @@ def needed_tiers(vectors: DataFrame, requests: DataFrame, tiers: DataFrame, reac
         .withColumn("kth_best", kth_best).withColumn("ceiling", ceiling)
         .withColumn("needed", F.col("highest") * F.col("ceiling") >= (F.col("kth_best") - TOLERANCE) * F.col("peak"))
         .withColumn("first", F.col("reach") - F.col("postings") < F.col("k"))
-        .select("query_id", "term", "weight", "k", "tier", "postings", "needed", "first")
+        .select("query_id", "term", "weight", "k", "tier", "postings", "lowest", "needed", "first")
     )
 
 
 def reached_scores(tiers_asked: DataFrame, postings: DataFrame) -> DataFrame:
     """The k-th best score among the documents in the ``first`` tiers: ``(query_id, kth_score)``."""
-    firsts = top_scores(tiers_asked.withColumn("needed", F.col("first")), postings)
+    firsts = top_scores(tiers_asked.withColumn("needed", F.col("first")), postings, best=True)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
     ks = tiers_asked.groupBy("query_id").agg(F.max("k").alias("k"))
     return firsts.withColumn("place", place).join(ks, "query_id").where("place = k").select("query_id", F.col("score").alias("kth_score"))
 
 
-def top_scores(needed: DataFrame, postings: DataFrame) -> DataFrame:
+def top_scores(needed: DataFrame, postings: DataFrame, best: bool = False) -> DataFrame:
     """Full scores ``(query_id, doc_id, score)`` of every document found in a ``needed`` tier of a request.
 
-    A request's vector travels with its tiers, so a candidate meets the
-    postings once more only for the terms of its own requests.
+    If ``best``, only those that can be among the request's ``k`` best. The needed tiers of a term are its
+    uppermost ones, so the smallest weight in them tells which documents they hold.
     """
-    vector = F.collect_set(F.struct("term", "weight")).over(Window.partitionBy("query_id"))
-    wanted = needed.withColumn("vector", vector).where("needed").select("query_id", "term", "tier", "vector")
-    found = postings.select("doc_id", "term", tier_of("weight").alias("tier")).join(wanted, ["term", "tier"])
-    candidates = found.groupBy("query_id", "doc_id").agg(F.any_value("vector").alias("vector"))
-    weights = candidates.select("query_id", "doc_id", F.inline("vector"))
-    scored = weights.join(postings.withColumnRenamed("weight", "doc_weight"), ["doc_id", "term"])
-    return scored.groupBy("query_id", "doc_id").agg(F.least(F.sum(F.col("weight") * F.col("doc_weight")), F.lit(1.0)).alias("score"))
+    least = F.coalesce(F.min(F.when(F.col("needed"), F.col("lowest"))), F.lit(float("inf")))
+    vectors = needed.groupBy("query_id", "term").agg(F.any_value("weight").alias("weight"), F.any_value("k").alias("k"), least.alias("least"))
+    return query_doc_scores(vectors, postings, best)

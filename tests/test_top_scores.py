@@ -58,3 +58,10 @@ def test_postings_read_are_counted_per_request(spark):
     report = plans.search_postings_read(spark, os.path.join(data_dir(), "sf0.01")).collect()
     assert report and all(0 < r.postings_read <= r.postings for r in report)
     assert sum(r.postings_read for r in report) < sum(r.postings for r in report)
+
+
+def test_at_most_k_scores_per_request_are_passed_on(spark):
+    postings = spark.createDataFrame([(f"d{i:02d}", "sail", 0.9) for i in range(30)], "doc_id string, term string, weight double")
+    vectors = spark.createDataFrame([(1, "sail", 1.0)], "query_id bigint, term string, weight double")
+    asked = ts.needed_tiers(vectors, spark.createDataFrame([(1, 2)], "query_id bigint, k int"), ts.weight_tiers(postings))
+    assert sorted(r.doc_id for r in ts.top_scores(asked, postings, best=True).collect()) == ["d00", "d01"]
