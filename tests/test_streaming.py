@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from lodestar.operators import events as ev
 from lodestar.streaming import events as se
 from lodestar.streaming import orders as so
+from lodestar.streaming.sinks import SmallTableUpsert
 
 RAW = "event_id string, user_id string, event_type string, timestamp string, session_id string, received_at timestamp"
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string, updated_at timestamp"
@@ -139,3 +143,12 @@ def test_stream_watermark_drops_late_hours(spark, tmp_path):
         drain(se.start_hourly_counts(se.read_event_stream(spark, landing), f"{work}/out", f"{work}/c", DRAIN))
     got = {(r.hour_start, r.events) for r in spark.read.parquet(f"{work}/out").collect()}
     assert (dt.datetime(2025, 1, 1, 10), 1) in got  # the 10:20 row came after the watermark passed
+
+
+def test_a_batch_is_computed_in_its_own_tasks_before_it_is_merged(spark, tmp_path):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+    table = SmallTableUpsert(spark, str(tmp_path / "table"), ["id"])
+    for batch_id in range(2):
+        table.merge(spark.range(8 * batch_id, 8 * batch_id + 8, numPartitions=4).withColumn("task", task()), batch_id)
+    rows = table.read().collect()
+    assert len(rows) == 16 and len({r.task for r in rows}) == 8
