@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,13 @@ def warehouse_run(
     if path_exists(spark, f"{report}/_SUCCESS"):
         return
     history = BucketedTable(spark, f"{warehouse_dir}/customer_history", hist.KEY)
-    update_history(spark, extracts, history)
     fact = BucketedTable(spark, f"{warehouse_dir}/fct_orders", "order_id")
-    aside = incremental_fact_run(spark, rt.stg_orders(orders), items, fact, run_id=run_id)
+    # The two tables do not depend on each other, and neither keeps all cores busy.
+    with ThreadPoolExecutor(2) as pool:
+        extended = pool.submit(update_history, spark, extracts, history)
+        merged = pool.submit(incremental_fact_run, spark, rt.stg_orders(orders), items, fact, run_id=run_id)
+    extended.result()
+    aside = merged.result()
 
     rows = fact.read()
     failures = f"{warehouse_dir}/test_failures/{run_id}-{uuid.uuid4().hex}"
@@ -53,8 +58,8 @@ def warehouse_run(
         qa.missing_parents(rows, customers, "customer_id", hot=hot_customers),
         qa.negative_amounts(rows),
     )
-    for name, found in zip(FACT_TESTS, failing, strict=True):
-        found.write.parquet(f"{failures}/{name}")
+    with ThreadPoolExecutor(len(FACT_TESTS)) as pool:
+        list(pool.map(lambda name, found: found.write.parquet(f"{failures}/{name}"), FACT_TESTS, failing))
     count = lambda df: df.agg(F.count(F.lit(1))).first()[0]
     done = fact.runs()[run_id]
     # The first run writes every order for the first time.

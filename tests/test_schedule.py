@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from lodestar.operators import history as hist
 from lodestar.plans import schedule
 from lodestar.plans.warehouse import fct_orders_set_aside
 from lodestar.sources.buckets import BucketedTable
-from lodestar.sources.tables import load_table
+from lodestar.sources.tables import SCHEMAS, load_table
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,20 @@ def test_runs_resume_after_a_stop(spark, tables, scratch, monkeypatch):
     history = BucketedTable(spark, f"{scratch}/customer_history", hist.KEY).read()
     whole = hist.build_history(extracts.where(F.col("extracted_at") <= F.lit(last.run_at)))
     assert history.exceptAll(whole.select(history.columns)).isEmpty() and history.count() == whole.count() == last.history_rows
+
+
+def test_history_and_fact_are_brought_up_to_date_together(spark, scratch, monkeypatch):
+    both_started = threading.Barrier(2, timeout=60)
+
+    def waits(step):
+        def run(*args, **kwargs):
+            both_started.wait()
+            return step(*args, **kwargs)
+        return run
+
+    for name in ("update_history", "incremental_fact_run"):
+        monkeypatch.setattr(schedule, name, waits(getattr(schedule, name)))
+    names = ("customer_extracts", "raw_customers", "raw_orders", "raw_order_items")
+    extracts, customers, orders, items = (spark.createDataFrame([], SCHEMAS[name]) for name in names)
+    schedule.warehouse_run(extracts, customers, orders, items, scratch, dt.datetime(2025, 1, 6, 3))
+    assert schedule.run_reports(spark, scratch).first().fact_rows == 0
